@@ -110,3 +110,24 @@ def approx_price_quantiles(panel: DataFrame, accuracy: int = 10000) -> DataFrame
     agg = panel.groupBy(*UNIVERSE).agg(F.count(F.lit(1)).alias("rows"), q.alias("q"))
     return agg.select(*UNIVERSE, "rows", *[F.col("q")[i].alias(n) for i, n in
                                           enumerate(["p10", "p25", "p50", "p75", "p90"])])
+
+
+def build_panel_sql(lists_sql: str, latest_sql: str, coverage_sql: str, attach_sql: str,
+                    items_sql: str) -> str:
+    """Reference SQL (DuckDB) for the panel, from the SQL of its inputs."""
+    return f"""
+WITH lists AS ({lists_sql}), lv AS ({latest_sql}), cov AS ({coverage_sql}),
+pr AS ({attach_sql}), it AS ({items_sql}),
+st AS (SELECT t.ticker,
+         CASE WHEN c.status IS NULL OR c.status = 'no_bars' THEN 'no_bars'
+              WHEN c.status = 'coverage' THEN 'coverage'
+              WHEN p.mp IS NULL THEN 'price_count'
+              WHEN NOT (p.mp > 0) THEN 'bad_price' ELSE 'panel' END AS status
+       FROM (SELECT DISTINCT ticker FROM lv) t LEFT JOIN cov c USING (ticker)
+       LEFT JOIN (SELECT ticker, min(price) AS mp FROM pr GROUP BY 1) p USING (ticker))
+SELECT l.snapshot_id, l.universe, l.company_id, l.ticker, pr.report_seq, pr.report_date,
+       pr.price, coalesce(it.items, MAP {{}}::MAP(VARCHAR, DOUBLE)) AS items
+FROM lists l JOIN st ON st.ticker = l.ticker AND st.status = 'panel'
+JOIN pr ON pr.ticker = l.ticker
+LEFT JOIN it ON it.ticker = pr.ticker AND it.report_date = pr.report_date
+"""

@@ -30,6 +30,7 @@ def build_session(master: str = "local[8]", app_name: str = "fairvalue",
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.driver.memory"] = "16g"
+    conf["spark.ui.showConsoleProgress"] = "false"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -80,3 +81,16 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def freeze(df):
+    """Materialise a DataFrame that several later stages read.
+
+    A reliable checkpoint to the shared folder cuts the lineage (a lost
+    executor does not force a recompute from the raw tables) and keeps the
+    plans of the consumers small. The checkpoint keeps the output
+    partitioning, so consumers that join or group on the same keys do not
+    shuffle again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
