@@ -106,7 +106,8 @@ def fit_local(family: str, params: dict, X: np.ndarray, y: np.ndarray):
     raise ValueError(f"family {family!r} has no in-task fitter")
 
 
-def _grouped_fit(data: DataFrame, keys: list[str], ids: list[str], family: str) -> DataFrame:
+def _grouped_fit(data: DataFrame, keys: list[str], ids: list[str], family: str,
+                 n_runs: int = 0) -> DataFrame:
     schema = T.StructType([*[data.schema[k] for k in keys], *[data.schema[i] for i in ids],
                            T.StructField("prediction", T.DoubleType())])
     cols = [*keys, *ids]
@@ -125,6 +126,11 @@ def _grouped_fit(data: DataFrame, keys: list[str], ids: list[str], family: str)
         return out
 
     sel = data.select(*keys, *ids, "features", "price", "fit_row", "score_row", "model_params")
+    # An explicit partition count keeps adaptive execution from merging the
+    # few, small shuffle partitions into one task: runs train in parallel.
+    parts = max(1, n_runs if n_runs else data.sparkSession.sparkContext.defaultParallelism)
+    sel = sel.repartition(min(parts, 4 * data.sparkSession.sparkContext.defaultParallelism),
+                          *keys)
     return sel.groupBy(*keys).applyInPandas(run, schema)
 
 
@@ -199,13 +205,13 @@ def fit_predict(data: DataFrame, keys: list[str], ids: list[str], family: str,
     sizes = data.filter("fit_row").groupBy(*keys).count().collect()
     big = [tuple(r[k] for k in keys) for r in sizes if r["count"] > local_limit]
     if not big:
-        return _grouped_fit(data, keys, ids, family)
+        return _grouped_fit(data, keys, ids, family, len(sizes))
     if family == "neural_net":
         raise NotImplementedError(
             f"runs {big} exceed {local_limit} training rows; raise local_limit or sample")
     big_df = data.sparkSession.createDataFrame(big, T.StructType([data.schema[k] for k in keys]))
     small = data.join(F.broadcast(big_df), keys, "left_anti")
-    parts = [_grouped_fit(small, keys, ids, family)]
+    parts = [_grouped_fit(small, keys, ids, family, len(sizes) - len(big))]
     parts += [_mllib_fit(data, keys, ids, family, key) for key in big]
     out = parts[0]
     for p in parts[1:]:

@@ -224,10 +224,15 @@ class Preparation:
     :func:`with_params`). Stages are lazy DataFrames.
     """
 
-    def __init__(self, panel: DataFrame, keys: list[str] = UNIVERSE, imputer: str = "price"):
+    def __init__(self, panel: DataFrame, keys: list[str] = UNIVERSE, imputer: str = "price",
+                 on_empty_item: str = "raise"):
+        """``on_empty_item``: 'raise' fails the job when a kept item has no
+        observed value in a run; 'flag' instead sets such runs aside in
+        :attr:`failed_runs` and prepares the others."""
         self.panel = panel
         self.keys = list(keys)
         self.imputer = imputer
+        self.on_empty_item = on_empty_item
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name, fn):
@@ -248,10 +253,28 @@ class Preparation:
         return self._get("row_flags", lambda: drop_sparse_rows(self.panel, self.keys, self.columns))
 
     @property
-    def rows(self) -> DataFrame:
-        return self._get("rows", lambda: freeze(self.row_flags.filter("kept").drop(
+    def all_rows(self) -> DataFrame:
+        return self._get("all_rows", lambda: freeze(self.row_flags.filter("kept").drop(
             "missing_items", "width", "kept")))
 
+    @property
+    def failed_runs(self) -> DataFrame:
+        """Runs where a kept item has no observed value among surviving rows."""
+        def build():
+            rows = self.all_rows
+            wanted = rows.select(*self.keys, F.explode("kept_items").alias("item")).distinct()
+            seen = rows.select(*self.keys, F.explode(F.map_keys("items")).alias("item")).distinct()
+            return wanted.join(seen, [*self.keys, "item"], "left_anti").select(
+                *self.keys).distinct()
+        return self._get("failed", build)
+
+    @property
+    def rows(self) -> DataFrame:
+        if self.on_empty_item == "flag":
+            return self._get("rows", lambda: self.all_rows.join(
+                self.failed_runs, self.keys, "left_anti"))
+        return self.all_rows
+
     @property
     def imputer_fit(self) -> DataFrame:
         return self._get("fit", lambda: fit_price_imputer(self.rows, self.keys))

@@ -29,7 +29,11 @@ def screen_metrics(predictions: DataFrame) -> DataFrame:
     Labels come from the unrounded percent upside; the displayed numbers are
     rounded half-to-even on x * 100.
     """
-    df = coerce_prices(predictions)
+    return metrics_from_numbers(coerce_prices(predictions))
+
+
+def metrics_from_numbers(df: DataFrame) -> DataFrame:
+    """Screen metrics of rows with numeric current and predicted prices."""
     cur, pred = F.col("current_price"), F.col("predicted_price")
     upside = pred - cur
     pct = F.when(cur > 0, upside / cur * 100)

@@ -198,9 +198,9 @@ def attach_quotes(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the assembled panel and its preparation.
-_CHAIN = B.chain_sql(S.DROP_OFF_CYCLE_REPORTS_SQL)
+CHAIN_SQL = B.chain_sql(S.DROP_OFF_CYCLE_REPORTS_SQL)
 BUILD_PANEL_SQL = P.build_panel_sql(READ_UNIVERSE_LISTS_SQL, S.LATEST_STATEMENT_VALUES_SQL,
-                                    _CHAIN["coverage"], _CHAIN["attach"], S.REPORT_ITEMS_SQL)
+                                    CHAIN_SQL["coverage"], CHAIN_SQL["attach"], S.REPORT_ITEMS_SQL)
 PREPARATION_SQL = PR.preparation_sql(BUILD_PANEL_SQL)
 ATTACH_QUOTES_SQL = f"""
 WITH lr AS ({PREPARATION_SQL['latest_report']}),
