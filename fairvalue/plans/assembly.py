@@ -131,3 +131,35 @@ def write_legacy_panel(panel: DataFrame, path: str) -> None:
         safe = u.replace("/", "_")
         part.select(*cols).coalesce(1).write.mode("overwrite").option("header", True).csv(
             f"{path.rstrip('/')}/{safe}")
+
+
+def refresh_panel(stored_panel: DataFrame, stored_rejections: DataFrame | None,
+                  statement_lines: DataFrame, weekly_bars: DataFrame, universe_lists: DataFrame,
+                  changed_tickers: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Rebuild only the companies whose inputs changed and merge them in.
+
+    ``changed_tickers`` holds the tickers with new statement or bar rows.
+    Their statements and bars are selected with a semi join (only their rows
+    are read and shuffled), the assembly runs on them alone, and the result
+    replaces their rows in the stored panel: companies that now fail a check
+    disappear, others are untouched. Rejections are updated the same way.
+    Running the refresh again with the same inputs changes nothing.
+    """
+    changed = changed_tickers.select("ticker").distinct()
+    asm = Assembly(statement_lines.join(changed, "ticker", "left_semi"),
+                   weekly_bars.join(changed, "ticker", "left_semi"), universe_lists)
+    rebuilt = asm.panel
+    panel = stored_panel.join(changed, "ticker", "left_anti").unionByName(
+        rebuilt.select(*stored_panel.columns))
+    rejections = None
+    if stored_rejections is not None:
+        fresh = asm.rejections.join(changed, "ticker", "left_semi")
+        rejections = stored_rejections.join(changed, "ticker", "left_anti").unionByName(
+            fresh.select(*stored_rejections.columns))
+    return panel, rejections
+
+
+def changed_tickers(new_statement_lines: DataFrame, new_weekly_bars: DataFrame) -> DataFrame:
+    """Tickers with any new statement or bar row."""
+    return new_statement_lines.select("ticker").unionByName(
+        new_weekly_bars.select("ticker")).distinct()
