@@ -36,6 +36,10 @@ LINEAR = ("bayesian_ridge", "elastic_net")
 # Training rows of one run that may be fitted inside a single task: at
 # 120 features this is about 200 MB of doubles.
 DEFAULT_LOCAL_LIMIT = 200_000
+# Trees of one forest grown by one task. The trees of a forest are
+# independent, so a large forest is spread over several tasks (each with its
+# own copy of the run's training rows) and the predictions are averaged.
+TREES_PER_TASK = 200
 
 # Settings of each family that the fitters use; anything else is reported.
 USED_PARAMS = {
@@ -65,8 +69,18 @@ class ConstantModel:
         return np.full(X.shape[0], self.value)
 
 
-def fit_local(family: str, params: dict, X: np.ndarray, y: np.ndarray):
-    """Fit one run in memory (the grouped-task path)."""
+def forest_chunk_trees(params: dict, chunk: int) -> int:
+    """Number of trees that task ``chunk`` of a forest grows."""
+    n = int(params.get("n_estimators", 100))
+    return max(0, min(TREES_PER_TASK, n - chunk * TREES_PER_TASK))
+
+
+def fit_local(family: str, params: dict, X: np.ndarray, y: np.ndarray, chunk: int = 0):
+    """Fit one run in memory (the grouped-task path).
+
+    For forests, ``chunk`` selects the slice of trees this task grows; each
+    slice draws from its own seed stream derived from the forest seed 0.
+    """
     if X.shape[0] == 0:
         return ConstantModel(float("nan"))
     if X.shape[1] == 0:
@@ -74,11 +88,11 @@ def fit_local(family: str, params: dict, X: np.ndarray, y: np.ndarray):
     p = params
     if family == "random_forest":
         return TR.fit_random_forest(
-            X, y, n_estimators=int(p.get("n_estimators", 100)), max_depth=p.get("max_depth"),
+            X, y, n_estimators=forest_chunk_trees(p, chunk), max_depth=p.get("max_depth"),
             max_features=p.get("max_features", "sqrt"),
             min_samples_leaf=int(p.get("min_samples_leaf", 1)),
             min_samples_split=int(p.get("min_samples_split", 2)),
-            bootstrap=bool(p.get("bootstrap", True)), seed=0)
+            bootstrap=bool(p.get("bootstrap", True)), seed=[0, chunk])
     if family == "column_boosting":
         return TR.fit_gradient_boosting(
             X, y, n_estimators=int(p.get("n_estimators", 100)),
@@ -106,32 +120,80 @@ def fit_local(family: str, params: dict, X: np.ndarray, y: np.ndarray):
     raise ValueError(f"family {family!r} has no in-task fitter")
 
 
-def _grouped_fit(data: DataFrame, keys: list[str], ids: list[str], family: str,
-                 n_runs: int = 0) -> DataFrame:
+def _assign_tasks(sel: DataFrame, keys: list[str], forest: bool) -> DataFrame:
+    """Number the fitting tasks, costliest first, one shuffle partition each.
+
+    A task is one run (and, for forests, one slice of its trees). The task
+    list has one row per task, bounded by the number of configurations times
+    the slices per forest, so it is collected and broadcast. Range
+    partitioning on the task number gives every task its own partition (hash
+    partitioning of a few keys leaves some partitions empty and doubles up
+    others), and partitions start in number order, so the largest fits are
+    not left for last.
+    """
+    spark = sel.sparkSession
+    sizes = sel.groupBy(*keys, "_chunk").agg(
+        F.sum(F.col("fit_row").cast("long")).alias("_n"), F.first("model_params").alias("_p"))
+    rows = sizes.collect()
+
+    def cost(r):
+        p = json.loads(r["_p"] or "{}")
+        if forest:
+            steps = forest_chunk_trees(p, r["_chunk"])
+        else:
+            steps = int(p.get("n_estimators", p.get("epochs", 1)))
+        return (r["_n"] or 0) * max(1, steps)
+
+    ordered = sorted(rows, key=cost, reverse=True)
+    schema = T.StructType([*[sel.schema[k] for k in keys],
+                           T.StructField("_chunk", T.IntegerType()),
+                           T.StructField("_task", T.IntegerType())])
+    tasks = spark.createDataFrame(
+        [(*[r[k] for k in keys], int(r["_chunk"]), i) for i, r in enumerate(ordered)], schema)
+    tagged = sel.join(F.broadcast(tasks), [*keys, "_chunk"])
+    return tagged.repartitionByRange(max(1, len(ordered)), "_task")
+
+
+def _grouped_fit(data: DataFrame, keys: list[str], ids: list[str], family: str) -> DataFrame:
+    forest = family == "random_forest"
     schema = T.StructType([*[data.schema[k] for k in keys], *[data.schema[i] for i in ids],
-                           T.StructField("prediction", T.DoubleType())])
+                           T.StructField("prediction", T.DoubleType()),
+                           T.StructField("_trees", T.LongType())])
     cols = [*keys, *ids]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        # Rows arrive in shuffle order; sorting makes sampling, and so a
+        # retried task's output, independent of it.
+        pdf = pdf.sort_values(ids, kind="stable").reset_index(drop=True)
         params = json.loads(pdf["model_params"].iloc[0] or "{}")
+        chunk = int(pdf["_chunk"].iloc[0])
         fit = pdf[pdf["fit_row"]]
         d = len(fit["features"].iloc[0]) if len(fit) else 0
         X = np.asarray(fit["features"].tolist(), dtype=np.float64).reshape(len(fit), d)
         y = fit["price"].to_numpy(dtype=np.float64)
-        model = fit_local(family, params, X, y)
+        model = fit_local(family, params, X, y, chunk)
         score = pdf[pdf["score_row"]]
         Xs = np.asarray(score["features"].tolist(), dtype=np.float64).reshape(len(score), d)
         out = score[cols].copy()
         out["prediction"] = model.predict(Xs) if len(score) else np.zeros(0)
+        out["_trees"] = forest_chunk_trees(params, chunk) if forest else 1
         return out
 
     sel = data.select(*keys, *ids, "features", "price", "fit_row", "score_row", "model_params")
-    # An explicit partition count keeps adaptive execution from merging the
-    # few, small shuffle partitions into one task: runs train in parallel.
-    parts = max(1, n_runs if n_runs else data.sparkSession.sparkContext.defaultParallelism)
-    sel = sel.repartition(min(parts, 4 * data.sparkSession.sparkContext.defaultParallelism),
-                          *keys)
-    return sel.groupBy(*keys).applyInPandas(run, schema)
+    if forest:
+        n_est = F.coalesce(F.get_json_object("model_params", "$.n_estimators").cast("int"),
+                           F.lit(100))
+        n_chunks = F.greatest(F.lit(1), F.ceil(n_est / TREES_PER_TASK).cast("int"))
+        sel = sel.withColumn("_chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1)))
+    else:
+        sel = sel.withColumn("_chunk", F.lit(0))
+    sel = _assign_tasks(sel, keys, forest)
+    out = sel.groupBy("_task").applyInPandas(run, schema)
+    if not forest:
+        return out.drop("_trees")
+    # Forest prediction: the mean over all trees, from each slice's mean.
+    return out.groupBy(*keys, *ids).agg(
+        (F.sum(F.col("prediction") * F.col("_trees")) / F.sum("_trees")).alias("prediction"))
 
 
 def _linear_fit(data: DataFrame, keys: list[str], ids: list[str], family: str) -> DataFrame:
@@ -205,13 +267,13 @@ def fit_predict(data: DataFrame, keys: list[str], ids: list[str], family: str,
     sizes = data.filter("fit_row").groupBy(*keys).count().collect()
     big = [tuple(r[k] for k in keys) for r in sizes if r["count"] > local_limit]
     if not big:
-        return _grouped_fit(data, keys, ids, family, len(sizes))
+        return _grouped_fit(data, keys, ids, family)
     if family == "neural_net":
         raise NotImplementedError(
             f"runs {big} exceed {local_limit} training rows; raise local_limit or sample")
     big_df = data.sparkSession.createDataFrame(big, T.StructType([data.schema[k] for k in keys]))
     small = data.join(F.broadcast(big_df), keys, "left_anti")
-    parts = [_grouped_fit(small, keys, ids, family, len(sizes) - len(big))]
+    parts = [_grouped_fit(small, keys, ids, family)]
     parts += [_mllib_fit(data, keys, ids, family, key) for key in big]
     out = parts[0]
     for p in parts[1:]:

@@ -108,38 +108,17 @@ def grow_tree(B, thresholds, nb, g, h, w, *, max_depth, min_leaf, min_split, min
             pick = np.broadcast_to(allowed, (m, len(allowed)))
         else:
             k = min(features_per_node, len(allowed))
-            pick = allowed[np.argsort(rng.random((m, len(allowed))), axis=1)[:, :k]]
+            pick = allowed[np.argpartition(rng.random((m, len(allowed))), k - 1, axis=1)[:, :k]]
         k = pick.shape[1]
-        feats = pick[lr]
-        bins = B[rows[:, None], feats]
-        flat = ((lr[:, None] * k + np.arange(k)[None, :]) * nb + bins).ravel()
-        size = m * k * nb
-        HG = np.bincount(flat, weights=np.repeat(g[rows], k), minlength=size).reshape(m, k, nb)
-        HH = np.bincount(flat, weights=np.repeat(h[rows], k), minlength=size).reshape(m, k, nb)
-        HC = np.bincount(flat, weights=np.repeat(w[rows], k), minlength=size).reshape(m, k, nb)
-        GL = np.cumsum(HG, axis=2)[:, :, :-1]
-        HL = np.cumsum(HH, axis=2)[:, :, :-1]
-        CL = np.cumsum(HC, axis=2)[:, :, :-1]
-        G = HG[:, 0, :].sum(axis=1)
-        H = HH[:, 0, :].sum(axis=1)
-        C = HC[:, 0, :].sum(axis=1)
-        GR = G[:, None, None] - GL
-        HR = H[:, None, None] - HL
-        CR = C[:, None, None] - CL
-        parent = G ** 2 / (H + reg_lambda)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            gain = GL ** 2 / (HL + reg_lambda) + GR ** 2 / (HR + reg_lambda) - parent[:, None, None]
-        ok = (CL >= min_leaf) & (CR >= min_leaf) & (HL >= min_hess) & (HR >= min_hess)
-        # Empty bins of a feature never separate rows; only real thresholds count.
-        ok &= np.arange(nb - 1)[None, None, :] < ntr[pick][:, :, None]
-        gain = np.where(ok & np.isfinite(gain), gain, -np.inf).reshape(m, -1)
-        best_flat = np.argmax(gain, axis=1)
-        best = gain[np.arange(m), best_flat]
-        splits = (C >= min_split) & np.isfinite(best) & (best > 1e-12)
-        split_feat = np.where(splits, pick[np.arange(m), best_flat // (nb - 1)], -1)
-        split_bin = np.where(splits, best_flat % (nb - 1), 0)
+        bins = B[rows[:, None], pick[lr]]
+        # Dense histograms while nodes are few; once the node-feature-bin
+        # grid outgrows the rows, only the occupied cells are summed.
+        best_split = _dense_splits if m * nb <= rows.size else _sparse_splits
+        split_feat, split_bin = best_split(
+            lr, m, k, nb, bins, g[rows], h[rows], w[rows], pick, ntr,
+            reg_lambda=reg_lambda, min_leaf=min_leaf, min_split=min_split, min_hess=min_hess)
         new_frontier = []
-        for i in np.nonzero(splits)[0]:
+        for i in np.nonzero(split_feat >= 0)[0]:
             nid = frontier[i]
             f, b = int(split_feat[i]), int(split_bin[i])
             tree.feature[nid] = f
@@ -179,6 +158,87 @@ def grow_tree(B, thresholds, nb, g, h, w, *, max_depth, min_leaf, min_split, min
     return tree.freeze()
 
 
+
+def _split_gain(GL, HL, CL, G, H, C, ntr_f, b, *, reg_lambda, min_leaf, min_hess):
+    """Gain of putting bins <= b left; -inf where a constraint fails."""
+    GR, HR, CR = G - GL, H - HL, C - CL
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = GL ** 2 / (HL + reg_lambda) + GR ** 2 / (HR + reg_lambda) - G ** 2 / (H + reg_lambda)
+    ok = (CL >= min_leaf) & (CR >= min_leaf) & (HL >= min_hess) & (HR >= min_hess)
+    # Empty bins of a feature never separate rows; only real thresholds count.
+    ok &= b < ntr_f
+    return np.where(ok & np.isfinite(gain), gain, -np.inf)
+
+
+def _dense_splits(lr, m, k, nb, bins, g, h, w, pick, ntr, *, reg_lambda, min_leaf,
+                  min_split, min_hess):
+    """Best (feature, bin) per node from full per-node histograms."""
+    flat = ((lr[:, None] * k + np.arange(k)[None, :]) * nb + bins).ravel()
+    size = m * k * nb
+    HG = np.bincount(flat, weights=np.repeat(g, k), minlength=size).reshape(m, k, nb)
+    HH = np.bincount(flat, weights=np.repeat(h, k), minlength=size).reshape(m, k, nb)
+    HC = np.bincount(flat, weights=np.repeat(w, k), minlength=size).reshape(m, k, nb)
+    GL = np.cumsum(HG, axis=2)[:, :, :-1]
+    HL = np.cumsum(HH, axis=2)[:, :, :-1]
+    CL = np.cumsum(HC, axis=2)[:, :, :-1]
+    G = HG[:, 0, :].sum(axis=1)[:, None, None]
+    H = HH[:, 0, :].sum(axis=1)[:, None, None]
+    C = HC[:, 0, :].sum(axis=1)
+    gain = _split_gain(GL, HL, CL, G, H, C[:, None, None], ntr[pick][:, :, None],
+                       np.arange(nb - 1)[None, None, :], reg_lambda=reg_lambda,
+                       min_leaf=min_leaf, min_hess=min_hess).reshape(m, -1)
+    best_flat = np.argmax(gain, axis=1)
+    best = gain[np.arange(m), best_flat]
+    splits = (C >= min_split) & np.isfinite(best) & (best > 1e-12)
+    split_feat = np.where(splits, pick[np.arange(m), best_flat // (nb - 1)], -1)
+    split_bin = np.where(splits, best_flat % (nb - 1), 0)
+    return split_feat, split_bin
+
+
+def _sparse_splits(lr, m, k, nb, bins, g, h, w, pick, ntr, *, reg_lambda, min_leaf,
+                   min_split, min_hess):
+    """Best (feature, bin) per node from the occupied histogram cells only.
+
+    Cells are sorted by (node, feature slot, bin); left sums are running sums
+    within each (node, feature slot) segment. Only occupied bins are
+    candidates, which loses nothing: a split after an empty bin separates
+    the same rows as the split at the last occupied bin before it, and ties
+    resolve to the lowest (feature slot, bin) as in the dense search.
+    """
+    key = ((lr[:, None] * k + np.arange(k)[None, :]) * nb + bins).ravel()
+    cells, inv = np.unique(key, return_inverse=True)
+    sg = np.bincount(inv, weights=np.repeat(g, k), minlength=cells.size)
+    sh = np.bincount(inv, weights=np.repeat(h, k), minlength=cells.size)
+    sc = np.bincount(inv, weights=np.repeat(w, k), minlength=cells.size)
+    seg = cells // nb
+    pos = np.arange(cells.size)
+    first = np.maximum.accumulate(np.where(np.r_[True, seg[1:] != seg[:-1]], pos, 0))
+
+    def running(v):
+        c = np.cumsum(v)
+        return c - (c - v)[first]
+
+    node = seg // k
+    G = np.bincount(lr, weights=g, minlength=m)
+    H = np.bincount(lr, weights=h, minlength=m)
+    C = np.bincount(lr, weights=w, minlength=m)
+    b = cells % nb
+    gain = _split_gain(running(sg), running(sh), running(sc), G[node], H[node], C[node],
+                       ntr[pick[node, seg % k]], b, reg_lambda=reg_lambda, min_leaf=min_leaf,
+                       min_hess=min_hess)
+    starts = np.nonzero(np.r_[True, node[1:] != node[:-1]])[0]
+    present = node[starts]
+    best = np.full(m, -np.inf)
+    best[present] = np.maximum.reduceat(gain, starts)
+    at_best = np.where(gain == best[node], pos, cells.size)
+    arg = np.full(m, 0)
+    arg[present] = np.minimum.reduceat(at_best, starts)
+    splits = (C >= min_split) & np.isfinite(best) & (best > 1e-12)
+    arg = np.where(splits, arg, 0)
+    split_feat = np.where(splits, pick[np.arange(m), seg[arg] % k], -1)
+    split_bin = np.where(splits, b[arg], 0)
+    return split_feat, split_bin
+
 def _features_per_node(rule, d: int) -> int | None:
     if rule in (None, "all", 1.0):
         return None

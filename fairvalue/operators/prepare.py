@@ -126,22 +126,28 @@ def fit_price_imputer(rows: DataFrame, keys: list[str] = UNIVERSE) -> DataFrame:
                     n_obs.alias("n_obs"))
 
 
-def _coefficient_lists(fit: DataFrame, keys: list[str]) -> DataFrame:
-    return fit.groupBy(*keys).agg(F.array_sort(F.collect_list(
-        F.struct("item", "slope", "intercept"))).alias("coefs"))
-
-
 def impute_by_price(rows: DataFrame, keys: list[str] = UNIVERSE,
                     fit: DataFrame | None = None) -> DataFrame:
     """Observed value, else the fitted line at the row's price truncated
-    toward zero, for every kept item; dropped items are absent."""
+    toward zero, for every kept item; dropped items are absent.
+
+    Works on one record per (row, kept item): the kept items are joined to
+    the run's coefficients and to the observed values by key, then gathered
+    back into one map per row. Equi-joins keep the cost linear in the cells,
+    where looking each kept item up in the row's map would scan the map once
+    per item.
+    """
     fit = fit if fit is not None else fit_price_imputer(rows, keys)
-    j = rows.join(_coefficient_lists(fit, keys), keys)
-    filled = F.transform("coefs", lambda c: F.struct(
-        c["item"].alias("key"),
-        F.coalesce(F.col("items")[c["item"]],
-                   trunc_toward_zero(c["intercept"] + c["slope"] * F.col("price"))).alias("value")))
-    return j.select("*", F.map_from_entries(filled).alias("values")).drop("coefs")
+    row_id = [*keys, *ROW_KEY]
+    observed = rows.select(*row_id, F.explode("items").alias("item", "value"))
+    wanted = rows.select(*row_id, "price", F.explode("kept_items").alias("item"))
+    cells = wanted.join(fit.select(*keys, "item", "slope", "intercept"), [*keys, "item"]).join(
+        observed, [*row_id, "item"], "left")
+    fitted = trunc_toward_zero(F.col("intercept") + F.col("slope") * F.col("price"))
+    value = F.coalesce(F.col("value"), fitted)
+    maps = cells.groupBy(*row_id).agg(F.map_from_entries(F.array_sort(F.collect_list(
+        F.struct(F.col("item").alias("key"), value.alias("value"))))).alias("values"))
+    return rows.join(maps, row_id)
 
 
 def price_band(price):
@@ -204,9 +210,14 @@ def feature_lists(selected: DataFrame, keys: list[str]) -> DataFrame:
     ).alias("feature_items"))
 
 
-def l2_normalize(vec):
+def l2_normalize(df: DataFrame, vec: str, out: str) -> DataFrame:
+    """Add ``out``: array column ``vec`` scaled to unit length (unchanged when
+    its norm is 0). The norm is its own column, so it is computed once per
+    row, not once per element inside the scaling lambda."""
     norm = F.sqrt(F.aggregate(vec, F.lit(0.0), lambda acc, x: acc + x * x))
-    return F.when(norm > 0, F.transform(vec, lambda x: x / norm)).otherwise(vec)
+    scaled = F.when(F.col("_norm") > 0, F.transform(vec, lambda x: x / F.col("_norm"))
+                    ).otherwise(F.col(vec))
+    return df.withColumn("_norm", norm).withColumn(out, scaled).drop("_norm")
 
 
 def normalize_rows(filled: DataFrame, selected: DataFrame, keys: list[str] = UNIVERSE
@@ -214,7 +225,8 @@ def normalize_rows(filled: DataFrame, selected: DataFrame, keys: list[str] = UNI
     """Feature vector per row in rank order, scaled to unit length."""
     j = filled.join(feature_lists(selected, keys), keys)
     raw = F.transform("feature_items", lambda k: F.col("values")[k])
-    return j.select("*", l2_normalize(raw).alias("features")).drop("feature_items")
+    return l2_normalize(j.withColumn("_raw", raw), "_raw", "features").drop(
+        "feature_items", "_raw")
 
 
 class Preparation:

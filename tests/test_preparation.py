@@ -52,7 +52,7 @@ def test_impute_hand_case(spark):
 
 def test_normalize_hand_case(spark):
     df = spark.createDataFrame([([3.0, 4.0],), ([0.0, 0.0],)], "v array<double>")
-    got = [r[0] for r in df.select(PR.l2_normalize(F.col("v"))).collect()]
+    got = [r[0] for r in PR.l2_normalize(df, "v", "u").select("u").collect()]
     assert got == [[0.6, 0.8], [0.0, 0.0]]
 
 
