@@ -257,6 +257,94 @@ def _mllib_fit(data: DataFrame, keys: list[str], ids: list[str], family: str,
     return out.select(*keys, *ids, "prediction")
 
 
+def _pack(state) -> bytes:
+    import io
+
+    buf = io.BytesIO()
+    np.savez(buf, *state)
+    return buf.getvalue()
+
+
+def _unpack(blob: bytes) -> list[np.ndarray]:
+    import io
+
+    with np.load(io.BytesIO(blob)) as z:
+        return [z[f"arr_{i}"] for i in range(len(z.files))]
+
+
+def _shard_steps(blob: bytes, steps: int, lr: float, d: int, ids: list[str]):
+    """Task function: Adam steps on one shard from the packed state."""
+
+    def local(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(ids, kind="stable")
+        st = _unpack(blob)
+        k = (len(st) - 1) // 3
+        X = np.asarray(pdf["features"].tolist(), dtype=np.float64).reshape(len(pdf), d)
+        y = pdf["price"].to_numpy(dtype=np.float64)
+        out = M.adam_steps(st[:k], st[k:2 * k], st[2 * k:3 * k], int(st[-1][0]), X, y, steps, lr)
+        packed = _pack([*out[0], *out[1], *out[2], np.asarray([out[3]])])
+        return pd.DataFrame({"_shard": [int(pdf["_shard"].iloc[0])], "n": [len(pdf)],
+                             "state": [packed]})
+
+    return local
+
+
+def _federated_mlp_fit(data: DataFrame, keys: list[str], ids: list[str], key: tuple,
+                       local_limit: int, rounds: int = 50) -> DataFrame:
+    """Data-parallel network training for one oversized run.
+
+    The run's training rows are hashed into shards of at most about half the
+    in-task limit and written once to the shared checkpoint folder. Each
+    round, every shard takes its share of the Adam steps from the current
+    weights and moments in its own task; the driver averages the returned
+    state by shard row count (federated averaging). Only the weights, a few
+    thousand numbers per shard, pass through the driver.
+    """
+    from fairvalue.session import freeze
+
+    cond = F.lit(True)
+    for k, v in zip(keys, key):
+        cond = cond & (F.col(k) == F.lit(v))
+    run = data.filter(cond)
+    p = json.loads(run.select("model_params").first()[0] or "{}")
+    epochs, lr = int(p.get("epochs", 1000)), float(p.get("lr", 0.001))
+    n = run.filter("fit_row").count()
+    shards = max(2, -(-2 * n // local_limit))
+    train = freeze(run.filter("fit_row").select(
+        F.pmod(F.xxhash64(*ids), F.lit(shards)).cast("int").alias("_shard"), *ids,
+        "features", "price"))
+    d = len(train.select("features").first()[0])
+    params = M.init_weights(d, 42)
+    m = [np.zeros_like(a) for a in params]
+    v = [np.zeros_like(a) for a in params]
+    t = 0
+    rounds = max(1, min(rounds, epochs))
+    schema = "_shard int, n long, state binary"
+    for r in range(rounds):
+        steps = epochs // rounds + (1 if r < epochs % rounds else 0)
+        blob = _pack([*params, *m, *v, np.asarray([t])])
+        res = train.groupBy("_shard").applyInPandas(
+            _shard_steps(blob, steps, lr, d, ids), schema).collect()
+        total = float(sum(row["n"] for row in res))
+        states = [(row["n"] / total, _unpack(row["state"])) for row in res]
+        k = len(params)
+        avg = [sum(wt * st[i] for wt, st in states) for i in range(3 * k)]
+        params, m, v = avg[:k], avg[k:2 * k], avg[2 * k:]
+        t += steps
+    final = params
+
+    def score(batches):
+        for pdf in batches:
+            X = np.asarray(pdf["features"].tolist(), dtype=np.float64).reshape(len(pdf), d)
+            out = pdf[[*keys, *ids]].copy()
+            out["prediction"] = M.predict(final, X) if len(pdf) else np.zeros(0)
+            yield out
+
+    out_schema = T.StructType([*[data.schema[c] for c in (*keys, *ids)],
+                               T.StructField("prediction", T.DoubleType())])
+    return run.filter("score_row").select(*keys, *ids, "features").mapInPandas(score, out_schema)
+
+
 def fit_predict(data: DataFrame, keys: list[str], ids: list[str], family: str,
                 local_limit: int = DEFAULT_LOCAL_LIMIT) -> DataFrame:
     """Predictions for the score rows of every run, one model per run."""
@@ -268,13 +356,13 @@ def fit_predict(data: DataFrame, keys: list[str], ids: list[str], family: str,
     big = [tuple(r[k] for k in keys) for r in sizes if r["count"] > local_limit]
     if not big:
         return _grouped_fit(data, keys, ids, family)
-    if family == "neural_net":
-        raise NotImplementedError(
-            f"runs {big} exceed {local_limit} training rows; raise local_limit or sample")
     big_df = data.sparkSession.createDataFrame(big, T.StructType([data.schema[k] for k in keys]))
     small = data.join(F.broadcast(big_df), keys, "left_anti")
     parts = [_grouped_fit(small, keys, ids, family)]
-    parts += [_mllib_fit(data, keys, ids, family, key) for key in big]
+    if family == "neural_net":
+        parts += [_federated_mlp_fit(data, keys, ids, key, local_limit) for key in big]
+    else:
+        parts += [_mllib_fit(data, keys, ids, family, key) for key in big]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
