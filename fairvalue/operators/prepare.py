@@ -86,7 +86,9 @@ def drop_sparse_rows(panel: DataFrame, keys: list[str] = UNIVERSE,
     lists = kept_item_lists(columns, keys)
     j = panel.join(lists, keys, "left").withColumn(
         "kept_items", F.coalesce("kept_items", F.array().cast("array<string>")))
-    missing = F.size(F.filter("kept_items", lambda k: ~F.map_contains_key(F.col("items"), k)))
+    # Kept items the row lacks; the hash-based intersection costs one pass
+    # over both lists, where a key test per kept item would scan the map.
+    missing = F.size("kept_items") - F.size(F.array_intersect("kept_items", F.map_keys("items")))
     width = F.size("kept_items") + 2
     kept = ~(missing > width.cast("double") * F.col("row_allowed"))
     return j.select("*", missing.cast("int").alias("missing_items"),

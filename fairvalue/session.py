@@ -31,6 +31,8 @@ def build_session(master: str = "local[8]", app_name: str = "fairvalue",
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.driver.memory"] = "16g"
     conf["spark.ui.showConsoleProgress"] = "false"
+    # Checkpoint files of DataFrames that are gone are removed by Spark.
+    conf["spark.cleaner.referenceTracking.cleanCheckpoints"] = "true"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
