@@ -161,24 +161,27 @@ def impute_by_peer_median(rows: DataFrame, keys: list[str] = UNIVERSE) -> DataFr
     and price band floor(log2(price)), else over the whole run.
 
     Medians are exact (``percentile`` 0.5: the mean of the two middle values
-    for an even count), grouped by (run, band, item).
+    for an even count), grouped by (run, band, item). As in
+    :func:`impute_by_price`, the filling works on one record per (row, kept
+    item) joined by key to the observed value and both medians.
     """
+    row_id = [*keys, *ROW_KEY]
     banded = rows.withColumn("_band", price_band(F.col("price")))
-    obs = banded.select(*keys, "_band", F.explode("items").alias("item", "value")).join(
-        rows.select(*keys, F.explode("kept_items").alias("item")).distinct(), [*keys, "item"],
-        "left_semi")
-    band_med = obs.groupBy(*keys, "_band", "item").agg(F.median("value").alias("med"))
-    run_med = obs.groupBy(*keys, "item").agg(F.median("value").alias("med"))
-    band_maps = band_med.groupBy(*keys, "_band").agg(
-        F.map_from_entries(F.collect_list(F.struct("item", "med"))).alias("band_med"))
-    run_maps = run_med.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("item", "med"))).alias("run_med"))
-    j = banded.join(band_maps, [*keys, "_band"], "left").join(run_maps, keys, "left")
-    filled = F.transform("kept_items", lambda k: F.struct(
-        k.alias("key"),
-        F.coalesce(F.col("items")[k], F.col("band_med")[k], F.col("run_med")[k]).alias("value")))
-    return j.select("*", F.map_from_entries(filled).alias("values")).drop(
-        "band_med", "run_med", "_band")
+    observed = banded.select(*row_id, "_band", F.explode("items").alias("item", "value"))
+    kept = rows.select(*keys, F.explode("kept_items").alias("item")).distinct()
+    obs = observed.join(kept, [*keys, "item"], "left_semi")
+    band_med = obs.groupBy(*keys, "_band", "item").agg(F.median("value").alias("band_med"))
+    run_med = obs.groupBy(*keys, "item").agg(F.median("value").alias("run_med"))
+    cells = (banded.select(*row_id, "_band", F.explode("kept_items").alias("item"))
+             .join(obs.select(*row_id, "item", "value"), [*row_id, "item"], "left")
+             .join(band_med, [*keys, "_band", "item"], "left")
+             .join(run_med, [*keys, "item"], "left"))
+    value = F.coalesce("value", "band_med", "run_med")
+    maps = cells.groupBy(*row_id).agg(F.map_from_entries(F.array_sort(F.collect_list(
+        F.struct(F.col("item").alias("key"), value.alias("value"))))).alias("values"))
+    # Rows of a run without kept items get an empty map.
+    empty = F.map_from_entries(F.array().cast("array<struct<key:string,value:double>>"))
+    return rows.join(maps, row_id, "left").withColumn("values", F.coalesce("values", empty))
 
 
 def price_correlations(filled: DataFrame, keys: list[str] = UNIVERSE) -> DataFrame:

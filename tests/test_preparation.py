@@ -71,3 +71,45 @@ def test_split_hand_cases(spark):
     pairs = sorted((r["company_id"], r["entry_seq"], r["exit_seq"])
                    for r in SP.entry_exit_pairs(SP.restrict_to_trained(rows)).collect())
     assert pairs == [(3, 1, 2), (4, 2, 4)]
+
+
+def _brute_peer_median(data, kept):
+    """Per row and kept item: observed, else band median, else run median."""
+    import math
+    import statistics
+
+    def band(p):
+        return math.floor(math.log2(p))
+
+    def med(vals):
+        vals = [v for v in vals if v is not None]
+        return statistics.median(vals) if vals else None
+
+    out = {}
+    for c, _, p, items in data:
+        filled = {}
+        for k in kept:
+            v = items.get(k)
+            if v is None:
+                v = med([i.get(k) for _, _, q, i in data if band(q) == band(p)])
+            if v is None:
+                v = med([i.get(k) for _, _, _, i in data])
+            filled[k] = v
+        out[c] = filled
+    return out
+
+
+def test_peer_median_matches_brute_force(spark):
+    # Bands 0 (price 1-2), 1 (2-4) and 3 (8-16). Item b is absent from band 3,
+    # so those rows fall back to the run median; one value is NULL; company 6
+    # repeats company 5's price; company 7 has no items at all.
+    data = [(1, 1, 1.0, {"a": 1.0, "b": 10.0}), (2, 1, 1.5, {"a": 3.0, "b": None}),
+            (3, 1, 2.5, {"a": 5.0, "b": 20.0}), (4, 1, 3.0, {"b": 40.0}),
+            (5, 1, 9.0, {"a": 8.0}), (6, 1, 9.0, {"a": 2.0}), (7, 1, 12.0, {})]
+    panel = PR.with_params(_rows(spark, data), PR.UNIVERSE,
+                           {"col_allowed": 0.9, "row_allowed": 0.9})
+    prep = PR.Preparation(panel, imputer="median")
+    kept = sorted(r["item"] for r in prep.columns.filter("kept").collect())
+    assert kept == ["a", "b"]
+    got = {r["company_id"]: dict(r["values"]) for r in prep.filled.collect()}
+    assert got == _brute_peer_median(data, kept)
