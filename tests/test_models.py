@@ -140,3 +140,26 @@ def test_oversized_runs_use_distributed_paths(spark):
         assert len(got) == data.filter("score_row").count()
         assert np.isfinite(got["prediction"]).all()
         assert model < baseline, (family, model, baseline)
+
+
+def test_most_mispriced_ranks_scored_reports(spark, small_dir):
+    """The flagship list is the scored newest reports ranked by absolute
+    percent upside, recomputed here with pandas from the same scores."""
+    from fairvalue.plans import modeling
+
+    cid = modeling._default_config_id(spark, small_dir, modeling.FLAGSHIP_SCORING)
+    scored = modeling.score_latest_reports(spark, small_dir, cid).toPandas()
+    top = modeling.most_mispriced(spark, small_dir, n=5, config_id=cid).toPandas()
+
+    scored = scored[scored["current_price"] > 0].copy()
+    scored["pct"] = ((scored["predicted_price"] - scored["current_price"])
+                     / scored["current_price"] * 100)
+    scored["key"] = scored["pct"].abs()
+    expected = scored.sort_values(["key", "ticker"], ascending=[False, True]).head(5)
+
+    assert list(top["rank"]) == list(range(1, len(expected) + 1))
+    assert list(top["ticker"]) == list(expected["ticker"])
+    assert np.allclose(top["upside_pct"].to_numpy(float), expected["pct"].to_numpy(float),
+                       atol=0.006)
+    for pct, direction in zip(expected["pct"], top["direction"]):
+        assert direction == ("Long" if pct > 0 else "Short" if pct < 0 else "Neutral")
