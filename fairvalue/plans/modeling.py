@@ -243,8 +243,13 @@ def backtests(spark: SparkSession, root: str, config_ids=None) -> tuple[DataFram
             _backtest_totals(prior_entries, pred, info))
 
 
-def backtest_strategy(spark: SparkSession, root: str, config_ids=None) -> DataFrame:
-    runs = Runs(spark, root, _selected_configs(spark, root, config_ids))
+def backtest_strategy(spark: SparkSession, root: str, config_ids=None,
+                      price_mode: str = "stride") -> DataFrame:
+    """Totals per configuration of paper trades entered at each tested
+    company's newest training report. ``price_mode`` picks how reports are
+    priced from weekly bars ("stride" or "nearest")."""
+    runs = Runs(spark, root, _selected_configs(spark, root, config_ids),
+                Assembly.from_tables(spark, root, price_mode))
     latest = runs.latest_split()
     entries = _entry_rows(latest)
     wanted = entries.select(*RUN, "company_id", F.col("entry_seq").alias("report_seq")
@@ -256,6 +261,13 @@ def backtest_strategy(spark: SparkSession, root: str, config_ids=None) -> DataFr
     return _backtest_totals(entries, pred, _backtest_configs(runs))
 
 
+def nearest_price_backtest(spark: SparkSession, root: str, config_ids=None) -> DataFrame:
+    """The strategy backtest with every report priced by its nearest weekly
+    bar (as-of pricing) instead of the fixed stride, to show how much the
+    pricing rule moves returns; columns as in backtest_strategy."""
+    return backtest_strategy(spark, root, config_ids, price_mode="nearest")
+
+
 def backtest_prior_year(spark: SparkSession, root: str, config_ids=None) -> DataFrame:
     return backtests(spark, root, config_ids)[1]
 
