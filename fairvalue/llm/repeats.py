@@ -98,6 +98,8 @@ def repeated_suffixes(sums: np.ndarray, starts: np.ndarray, length: int, digit:
     whose first `length` bytes also follow another start."""
     left, group = np.arange(len(starts)), np.zeros(len(starts), np.uint64)
     for depth in range(0, length, digit):
+        if not len(left):
+            break
         at = starts[left] + depth
         keys = mix(span_hashes(sums, at, at + min(digit, length - depth)) + group)
         order = np.argsort(keys)

@@ -2,9 +2,11 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from fairvalue.llm import repeats
+from fairvalue.llm.texts import prefix_sums
 
 
 def brute_force(rows, length):
@@ -52,3 +54,10 @@ def test_texts_lose_their_repeats_and_keep_other_columns(spark):
     assert sorted(map(tuple, repeats.remove_repeats(docs, 30).collect())) == [
         (1, "one ", 4, "a"), (2, " two", 4, None), (3, None, None, "c"), (4, "four", 4, "d")]
     assert repeats.remove_repeats(docs.limit(0), 30).count() == 0
+
+
+@pytest.mark.parametrize("text, found", [(b"abcdefgh" * 2, [0, 8]), (bytes(range(40)), [])])
+def test_suffixes_without_a_rival_drop_out_early(text, found):
+    sums = prefix_sums(np.frombuffer(text, np.uint8))
+    starts = np.arange(len(text) - 7)
+    assert sorted(repeats.repeated_suffixes(sums, starts, 8, 2).tolist()) == found
