@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairvalue.llm.joins import join_groups
 from fairvalue.llm.repeats import without
 from fairvalue.llm.texts import SPACES, mix, powers, text_chunks, words
 from fairvalue.session import freeze
@@ -65,10 +66,10 @@ def remove_repeated_units(docs: DataFrame, least_words: int = 5) -> DataFrame:
     units = docs.select("doc_id", key, "text").mapInArrow(
         rows, f"doc_id {kind}, row_key long, digest long, start long, end long")
     often = units.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest")
-    repeated = freeze(units.join(often, "digest"))
+    repeated = freeze(join_groups(units, often, ["digest"]))
     place = F.struct("doc_id", "row_key", "start")
     firsts = repeated.groupBy("digest").agg(F.min(place).alias("first"))
-    removed = (repeated.join(firsts, "digest").filter(~place.eqNullSafe(F.col("first")))
+    removed = (join_groups(repeated, firsts, ["digest"]).filter(~place.eqNullSafe(F.col("first")))
                .groupBy("row_key").agg(F.array_sort(F.collect_set(
                    F.struct("start", "end", F.col("first.doc_id").alias("first_doc_id")))).alias("removed")))
 

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairvalue.llm.joins import join_groups
 from fairvalue.llm.texts import mix, prefix_sums, span_hashes, text_chunks
 from fairvalue.session import freeze
 from fairvalue.sources.tables import read_table
@@ -157,7 +158,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """
     anchors = _anchors(docs, length)
     tokens = (anchors.groupBy("token").agg(F.count("*").alias("n")).filter("n > 1").select("token"))
-    repeated = freeze(anchors.join(tokens, "token"))
+    repeated = freeze(join_groups(anchors, tokens, ["token"]))
     contexts = freeze(repeated.groupBy("token", "context").agg(
         F.count("*").alias("n"), F.min(F.struct("row_key", "low", "high", "lead")).alias("place")))
     rivals = contexts.groupBy("token").agg(F.count("*").alias("k")).filter("k > 1").select("token")
@@ -173,7 +174,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                                             (F.col("place.high") - F.col("place.low")).alias("to"))
     once = contexts.filter("n = 1").select("token", "context")
     found = whole.union(parts.join(once, ["token", "context"]).select(*whole.columns))
-    return (repeated.join(found, ["token", "context"])
+    return (join_groups(repeated, found, ["token", "context"])
             .groupBy("row_key").agg(F.collect_list(F.struct(
                 (F.col("low") + F.col("from")).alias("start"), (F.col("low") + F.col("to") + length).alias("end")))
                 .alias("spans")))
