@@ -26,12 +26,14 @@ def record_digests(records: DataFrame, range_bytes: int) -> DataFrame:
 def tree_levels(digests: DataFrame, height: int) -> list[DataFrame]:
     """Nodes (archive, node, digest) of each level, from offset ranges to roots."""
     one = F.concat_ws(":", F.lpad(F.col("offset").cast("string"), 20, "0"), "length", "digest")
-    levels = [digests.groupBy("archive", "node").agg(F.sha2(F.concat_ws(",", F.array_sort(F.collect_set(one))), 256).alias("digest"))]
+    levels = [freeze(digests.groupBy("archive", "node")
+                     .agg(F.sha2(F.concat_ws(",", F.array_sort(F.collect_set(one))), 256).alias("digest")))]
     for _ in range(height):
         child = F.struct("node", "digest")
-        levels.append(levels[-1].groupBy("archive", F.floor(F.col("node") / FAN_OUT).alias("parent"))
-                      .agg(F.array_sort(F.collect_list(child)).alias("children"))
-                      .select("archive", F.col("parent").alias("node"), F.sha2(F.to_json("children"), 256).alias("digest")))
+        parents = (levels[-1].groupBy("archive", F.floor(F.col("node") / FAN_OUT).alias("parent"))
+                   .agg(F.array_sort(F.collect_list(child)).alias("children")))
+        levels.append(freeze(parents.select(
+            "archive", F.col("parent").alias("node"), F.sha2(F.to_json("children"), 256).alias("digest"))))
     return levels
 
 
