@@ -4,7 +4,11 @@ Every pair at or above the threshold is found, yet pairs are never listed:
 
 1. Each document's set of n-grams is cut into parts by hash, more parts than
    two linked sets can have differences. Linked documents so share at least one
-   whole part, and few others do. Documents that share a part form a candidate group.
+   whole part, and few others do. Below a similarity of 90 % such parts hold so few
+   n-grams that one common passage would tie thousands of documents together; there
+   bands of minimum hashes take their place, and a pair at the threshold itself goes
+   unnoticed with a chance of about one in ten million. Documents that share a part or a band form a
+   candidate group.
 2. Within a candidate group a T-occurrence search follows links: inverted lists
    of rare n-grams are merged, those of frequent ones are only probed by binary
    search, and documents with the required overlap are linked. Documents already
@@ -86,6 +90,22 @@ class Parts:
         return np.concatenate(out)
 
 
+class Bands:
+    """Bands of minimum hashes: sets share one with a chance that falls steeply with their similarity."""
+
+    def __init__(self, percent: int, rows: int = 6, missed: float = 1e-7):
+        count = int(np.ceil(np.log(missed) / np.log(1 - (percent / 100)**rows)))
+        factors = np.random.default_rng(60).integers(0, 2**63, count * rows, dtype=np.uint64)
+        self.factors, self.shape = factors * np.uint64(2) + np.uint64(1), (count, rows)
+
+    def signatures(self, grams: np.ndarray) -> np.ndarray:
+        least = np.full(len(self.factors), np.iinfo(np.uint64).max, np.uint64)
+        for begin in range(0, len(grams), 256):
+            np.minimum(least, (grams[begin:begin + 256, None] * self.factors).min(axis=0), out=least)
+        places = np.arange(len(least), dtype=np.uint64).reshape(self.shape)
+        return mix(mix(least.reshape(self.shape) + places).sum(axis=1))
+
+
 def _set_rows(batches, width: int):
     for batch in batches:
         sets = list(shingle_sets(batch.column(1), width))
@@ -97,7 +117,7 @@ def _set_rows(batches, width: int):
 
 
 def _signature_rows(batches, width: int, percent: int, remembered: int = 1 << 20):
-    parts, seen = Parts(percent), set()
+    parts, seen = Parts(percent) if percent >= 90 else Bands(percent), set()
     for batch in batches:
         found, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
         for grams in shingle_sets(batch.column(0), width):
@@ -195,7 +215,8 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_column
     and component_id (the smallest id reachable over links, its own included).
     Words are runs of non-space characters, A-Z in lower case. A text of fewer
     words than `width` counts as one n-gram. Null, empty and blank texts have
-    no n-grams and link with nothing; rows that repeat an id keep a row each.
+    no n-grams and link with nothing; rows that repeat an id keep a row each. No
+    link is lost from 90 percent on; see above for lower thresholds.
     """
     ids, texts = F.col(id_column).alias("id"), F.col(text_column).alias("text")
     kind = docs.schema[id_column].dataType.simpleString()
