@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fairvalue.functions.numeric import col_
 
-# Innermost <div> elements: an opening tag, then content holding no other
-# div tag, then the closing tag. Grid cells are innermost divs; row and grid
-# containers are not, so they never swallow a cell.
-INNER_DIV = r"(?is)<div\b[^>]*>(?:[^<]|<(?!/?div\b))*</div>"
-# The class attribute of an opening tag, double- or single-quoted.
-CLASS_ATTR = r"""(?is)^<div\b[^>]*?\bclass\s*=\s*(?:"([^"]*)"|'([^']*)')"""
+DIV_DEPTH = 12
+
+
+def div_element(css_class: str) -> str:
+    """Pattern of a whole ``div`` element whose class attribute holds the class as a token.
+
+    Further ``div`` elements inside it, up to DIV_DEPTH deep, belong to it.
+    Possessive repetition keeps long cells from exhausting the stack.
+    """
+    plain = r"[^<]*+(?:<(?!/?div\b)[^<]*+)*+"
+    content = plain
+    for _ in range(DIV_DEPTH):
+        content = rf"{plain}(?:<div\b[^>]*+>{content}</div\s*+>{plain})*+"
+    token = re.escape(css_class)
+    in_quotes = "|".join(rf"{q}(?:[^{q}]*\s)?{token}(?:\s[^{q}]*)?{q}" for q in "\"'")
+    return rf"(?is)<div\b(?=[^>]*?\sclass\s*=\s*(?:{in_quotes}))[^>]*+>{content}</div\s*+>"
 
 
 def strip_tags(c: Column | str) -> Column:
@@ -38,16 +50,6 @@ def element_text(element: Column | str) -> Column:
     return trim_space(unescape_html(strip_tags(element)))
 
 
-def has_class_token(element: Column | str, css_class: str) -> Column:
-    """True when the element's class attribute holds ``css_class`` as a token."""
-    e = col_(element)
-    attr = F.coalesce(
-        F.nullif(F.regexp_extract(e, CLASS_ATTR, 1), F.lit("")),
-        F.regexp_extract(e, CLASS_ATTR, 2))
-    tokens = F.split(F.trim(attr), r"\s+")
-    return F.array_contains(tokens, F.lit(css_class))
-
-
 def file_safe_name(label: Column | str) -> Column:
     """Sector label to a list-file stem: runs of '/', ',' and blanks become
     one '_', '&' becomes 'and'."""

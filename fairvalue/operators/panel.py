@@ -24,13 +24,14 @@ def ticker_status(latest: DataFrame, coverage: DataFrame, priced: DataFrame) ->
     'no_statements'.
     """
     with_statements = latest.select("ticker").distinct()
-    prices = priced.groupBy("ticker").agg(F.min("price").alias("min_price"))
+    prices = priced.groupBy("ticker").agg(
+        F.min("price").alias("min_price"), F.max(F.col("price").isNull()).alias("lacks_price"))
     j = (with_statements.join(coverage.select("ticker", "status"), "ticker", "left")
          .join(prices, "ticker", "left"))
     status = (F.when(F.col("status").isNull() | (F.col("status") == "no_bars"), F.lit("no_bars"))
               .when(F.col("status") == "coverage", F.lit("coverage"))
+              .when(F.col("lacks_price") | ~(F.col("min_price") > 0), F.lit("bad_price"))
               .when(F.col("min_price").isNull(), F.lit("price_count"))
-              .when(~(F.col("min_price") > 0), F.lit("bad_price"))
               .otherwise(F.lit("panel")))
     return j.select("ticker", status.alias("status"))
 
@@ -40,8 +41,8 @@ def build_panel(lists: DataFrame, priced: DataFrame, items: DataFrame,
     """Listed companies with priced reports and their item maps.
 
     ``lists`` is (snapshot_id, universe, company_id, ticker); a ticker listed
-    in several universes appears in each. Companies with any non-positive
-    price are left out whole.
+    in several universes appears in each. Companies with any missing or
+    non-positive price are left out whole.
     """
     good = status.filter(F.col("status") == "panel").select("ticker")
     reports = priced.join(good, "ticker", "left_semi").join(

@@ -149,7 +149,13 @@ def impute_by_price(rows: DataFrame, keys: list[str] = UNIVERSE,
     value = F.coalesce(F.col("value"), fitted)
     maps = cells.groupBy(*row_id).agg(F.map_from_entries(F.array_sort(F.collect_list(
         F.struct(F.col("item").alias("key"), value.alias("value"))))).alias("values"))
-    return rows.join(maps, row_id)
+    return with_item_maps(rows, maps, row_id)
+
+
+def with_item_maps(rows: DataFrame, maps: DataFrame, row_id: list[str]) -> DataFrame:
+    """Add each row's filled items; rows of a run without kept items get an empty map."""
+    empty = F.map_from_entries(F.array().cast("array<struct<key:string,value:double>>"))
+    return rows.join(maps, row_id, "left").withColumn("values", F.coalesce("values", empty))
 
 
 def price_band(price):
@@ -179,9 +185,7 @@ def impute_by_peer_median(rows: DataFrame, keys: list[str] = UNIVERSE) -> DataFr
     value = F.coalesce("value", "band_med", "run_med")
     maps = cells.groupBy(*row_id).agg(F.map_from_entries(F.array_sort(F.collect_list(
         F.struct(F.col("item").alias("key"), value.alias("value"))))).alias("values"))
-    # Rows of a run without kept items get an empty map.
-    empty = F.map_from_entries(F.array().cast("array<struct<key:string,value:double>>"))
-    return rows.join(maps, row_id, "left").withColumn("values", F.coalesce("values", empty))
+    return with_item_maps(rows, maps, row_id)
 
 
 def price_correlations(filled: DataFrame, keys: list[str] = UNIVERSE) -> DataFrame:
@@ -227,9 +231,9 @@ def l2_normalize(df: DataFrame, vec: str, out: str) -> DataFrame:
 
 def normalize_rows(filled: DataFrame, selected: DataFrame, keys: list[str] = UNIVERSE
                    ) -> DataFrame:
-    """Feature vector per row in rank order, scaled to unit length."""
-    j = filled.join(feature_lists(selected, keys), keys)
-    raw = F.transform("feature_items", lambda k: F.col("values")[k])
+    """Feature vector per row in rank order, scaled to unit length; empty in runs without features."""
+    j = filled.join(F.broadcast(feature_lists(selected, keys)), keys, "left")
+    raw = F.transform(F.coalesce("feature_items", F.array().cast("array<string>")), lambda k: F.col("values")[k])
     return l2_normalize(j.withColumn("_raw", raw), "_raw", "features").drop(
         "feature_items", "_raw")
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairvalue.functions.ordering import ordered_scan
-from fairvalue.functions.text import INNER_DIV, element_text, file_safe_name, has_class_token
+from fairvalue.functions.text import div_element, element_text, file_safe_name
 
 GRID_CLASS = "gcell-left"
 FULL_LIST = "Full_list"
@@ -22,14 +22,12 @@ WHOLE_MARKET_LABEL = "All"
 def grid_cells(pages: DataFrame, css_class: str = GRID_CLASS) -> DataFrame:
     """All cells of a class per page: (page_id, cell_no, text), cell_no from 0.
 
-    Cells are the innermost ``div`` elements whose class attribute holds the
-    class as a whole token; numbering follows document order and needs no
-    window because the matching elements are filtered inside the page's
-    array before it is exploded.
+    Cells are the ``div`` elements whose class attribute holds the class as a
+    whole token, with all that is nested in them. Numbering follows document order
+    and needs no window, as elements are extracted page by page.
     """
-    elements = F.regexp_extract_all(F.col("html"), F.lit(INNER_DIV), 0)
-    matching = F.filter(elements, lambda e: has_class_token(e, css_class))
-    cells = pages.select("page_id", F.posexplode(matching).alias("cell_no", "element"))
+    elements = F.regexp_extract_all(F.col("html"), F.lit(div_element(css_class)), 0)
+    cells = pages.select("page_id", F.posexplode(elements).alias("cell_no", "element"))
     return cells.select("page_id", F.col("cell_no").cast("int"),
                         element_text("element").alias("text"))
 

@@ -95,3 +95,11 @@ def test_panel_laws(spark, sf_dir):
     q = a.quality().collect()
     for r in q:
         assert r["listed"] >= r["with_statements"] >= r["coverage_ok"] >= r["in_panel"]
+
+
+def test_company_with_a_missing_price_is_left_out(spark):
+    from fairvalue.operators.panel import ticker_status
+    latest = spark.createDataFrame([("A",), ("B",), ("C",)], "ticker string")
+    coverage = spark.createDataFrame([(t, "ok") for t in "ABC"], "ticker string, status string")
+    priced = spark.createDataFrame([("A", 1.0), ("A", None), ("B", 1.0)], "ticker string, price double")
+    assert dict(ticker_status(latest, coverage, priced).collect()) == {"A": "bad_price", "B": "panel", "C": "price_count"}

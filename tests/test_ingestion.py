@@ -62,3 +62,13 @@ def test_sector_mismatches(spark, sf_dir):
     mm = universe.list_sector_mismatches(lists, latest_profiles(t.company_profiles))
     probs = {r["problem"] for r in mm.collect()}
     assert probs <= {"no_sector_list", "wrong_list", "no_profile"} and probs
+
+
+def test_nested_and_long_cells(spark):
+    # Made-up screener markup for the test.
+    long = "x" * 200_000 + "<b>y</b>" * 20_000
+    html = ('<div class="grid"><div class="gcell-left"><div>A<div>B</div></div>C</div><div class="gcell-leftish">no</div>'
+            f'<div id=1 class="gcell-left">{long}</div><div class="gcell-left">US</div></div>')
+    df = spark.createDataFrame([(1, html)], "page_id bigint, html string")
+    cells = [r["text"] for r in pages.grid_cells(df).orderBy("cell_no").collect()]
+    assert cells == ["ABC", "x" * 200_000 + "y" * 20_000, "US"]

@@ -113,3 +113,14 @@ def test_peer_median_matches_brute_force(spark):
     assert kept == ["a", "b"]
     got = {r["company_id"]: dict(r["values"]) for r in prep.filled.collect()}
     assert got == _brute_peer_median(data, kept)
+
+
+def test_rows_without_kept_items_stay(spark):
+    rows = spark.createDataFrame(
+        [(1, "U", 1, 1, 2.0, {"a": 1.0}, []), (1, "U", 2, 1, 3.0, {}, [])],
+        "snapshot_id bigint, universe string, company_id bigint, report_seq int, price double, "
+        "items map<string,double>, kept_items array<string>")
+    filled = PR.impute_by_price(rows)
+    assert [r["values"] for r in filled.collect()] == [{}, {}]
+    chosen = spark.createDataFrame([], "snapshot_id bigint, universe string, rank int, item string, correlation double")
+    assert [r["features"] for r in PR.normalize_rows(filled, chosen).collect()] == [[], []]

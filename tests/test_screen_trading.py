@@ -105,3 +105,16 @@ def test_ledgers(spark, sf_dir, duck):
     t = Tables(spark, sf_dir)
     assert_same(ledgers.parse_trade_ledgers(t.trade_ledgers), duck, ledgers.PARSE_TRADE_LEDGERS_SQL)
     assert_same(ledgers.ledger_returns(t.trade_ledgers), duck, ledgers.LEDGER_RETURNS_SQL)
+
+
+def test_recommendation_at_a_price_of_zero(spark):
+    from fairvalue.operators.trading import recommend_trades
+    predictions = spark.createDataFrame([(1, "AB", "a", "0", "5"), (2, "CD", "b", "10", "50")],
+                                        "row_index bigint, ticker string, name string, current_price string, "
+                                        "predicted_price string")
+    day, at = datetime.date(2026, 1, 2), datetime.datetime(2026, 1, 3)
+    quotes = spark.createDataFrame([("AB", day, 4.0, 1, at), ("CD", day, 12.0, 1, at)],
+                                   "ticker string, quote_date date, close double, volume bigint, fetched_at timestamp")
+    got = {r["ticker"]: (r["action"], r["discount_pct"], r["profit_pct"])
+           for r in recommend_trades(predictions, quotes).collect()}
+    assert got == {"AB": ("Buy", None, None), "CD": ("Buy", 400.0, 20.0)}
