@@ -166,22 +166,20 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
-    @F.pandas_udf("lang_pred string, score double, cross_entropy double, accepted boolean")
-    def language(texts):
-        import pandas as pd
-
-        models, parts = shared.value, []
-        column = pa.array(texts, pa.string(), from_pandas=True)
-        for _, entropies, letters in models.score(column) if models.names else ():
-            best = entropies.argmin(1)
-            least = entropies[np.arange(len(best)), best]
-            share = 1 / np.exp(20 * (least[:, None] - entropies)).sum(1)
-            some = letters > 0
-            parts.append(pd.DataFrame({
-                "lang_pred": np.where(some, np.array(models.names, object)[best], "und"), "score": np.where(some, share, 0),
-                "cross_entropy": np.where(some, least, np.nan), "accepted": some & (least <= models.limits[best])}))
-        return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(
-            {"lang_pred": "und", "score": 0.0, "cross_entropy": np.nan, "accepted": False}, index=range(len(texts)))
+    @F.arrow_udf("lang_pred string, score double, cross_entropy double, accepted boolean")
+    def language(texts: pa.Array) -> pa.Array:
+        models, size = shared.value, len(texts)
+        names, score = np.full(size, "und", object), np.zeros(size)
+        cross_entropy, accepted = np.full(size, np.nan), np.zeros(size, bool)
+        for row, entropies, letters in models.score(texts) if models.names else ():
+            some = np.flatnonzero(letters)
+            entropies, rows = entropies[some], row + some
+            best, least = entropies.argmin(1), entropies.min(1)
+            names[rows], cross_entropy[rows] = np.array(models.names, object)[best], least
+            score[rows] = 1 / np.exp(20 * (least[:, None] - entropies)).sum(1)
+            accepted[rows] = least <= models.limits[best]
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score), pa.array(cross_entropy), pa.array(accepted)],
+                                          ["lang_pred", "score", "cross_entropy", "accepted"])
 
     return docs.withColumn("language", language("text"))
 
