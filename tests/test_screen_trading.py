@@ -1,3 +1,5 @@
+import datetime
+
 from fairvalue.operators import evaluation, quotes, screen, trading
 from fairvalue.sources import ledgers
 from fairvalue.sources.tables import Tables
