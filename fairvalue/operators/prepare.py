@@ -8,10 +8,11 @@ Run parameters (``col_allowed``, ``row_allowed``, ``nlarge``) are columns of
 the panel rows, attached by :func:`with_params` from scalars or from a small
 table keyed by ``keys``.
 
-Per-item statistics are computed on the unpivoted form (one row per present
-item) with grouped aggregates; per-row work joins a small per-run table of
-item lists and coefficients (a few hundred entries per run) and applies it
-with array and map expressions, so no Python runs per row.
+Per-item statistics are grouped aggregates over one row per present item,
+combined before the shuffle. What they yield per run (item lists, coefficients,
+medians) has a few hundred entries, whatever the number of companies. It is
+broadcast and applied to each row's item map in place, so rows are neither
+taken apart nor shuffled to fill their gaps.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairvalue.functions.numeric import trunc_toward_zero
-from fairvalue.session import freeze
+from fairvalue.functions.ordering import ordered_scan
+from fairvalue.session import store
 
 UNIVERSE = ["snapshot_id", "universe"]
 ROW_KEY = ["company_id", "report_seq"]
@@ -49,7 +51,7 @@ def with_params(panel: DataFrame, keys: list[str], params: DataFrame | dict | No
                 out = out.withColumn(k, F.lit(vals[k]).cast(cast))
         return out
     on = [k for k in keys if k in params.columns]
-    return panel.join(params.select(*on, *PARAMS), on)
+    return panel.join(F.broadcast(params.select(*on, *PARAMS)), on)
 
 
 def run_params(panel: DataFrame, keys: list[str]) -> DataFrame:
@@ -84,7 +86,7 @@ def drop_sparse_rows(panel: DataFrame, keys: list[str] = UNIVERSE,
     """Per panel row: gaps among kept items, width (kept + 2) and kept flag."""
     columns = columns if columns is not None else drop_sparse_columns(panel, keys)
     lists = kept_item_lists(columns, keys)
-    j = panel.join(lists, keys, "left").withColumn(
+    j = panel.join(F.broadcast(lists), keys, "left").withColumn(
         "kept_items", F.coalesce("kept_items", F.array().cast("array<string>")))
     # Kept items the row lacks; the hash-based intersection costs one pass
     # over both lists, where a key test per kept item would scan the map.
@@ -100,6 +102,12 @@ def surviving_rows(panel: DataFrame, keys: list[str] = UNIVERSE) -> DataFrame:
     return drop_sparse_rows(panel, keys).filter("kept").drop("missing_items", "width", "kept")
 
 
+def kept_items(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per run and kept item; every row of a run carries the same list."""
+    return rows.groupBy(*keys).agg(F.first("kept_items").alias("kept_items")).select(
+        *keys, F.explode("kept_items").alias("item"))
+
+
 def fit_price_imputer(rows: DataFrame, keys: list[str] = UNIVERSE) -> DataFrame:
     """Least-squares line item = intercept + slope * price per kept item.
 
@@ -107,15 +115,12 @@ def fit_price_imputer(rows: DataFrame, keys: list[str] = UNIVERSE) -> DataFrame:
     among the rows holding the item, slope is 0 and the intercept is the
     item's mean. A kept item with no value fails the job, naming it.
     """
-    obs = rows.select(*keys, "price", F.explode("items").alias("item", "value")).join(
-        rows.select(*keys, F.explode("kept_items").alias("item")).distinct(), [*keys, "item"],
-        "left_semi")
-    stats = obs.groupBy(*keys, "item").agg(
+    stats = rows.select(*keys, "price", F.explode("items").alias("item", "value")).groupBy(
+        *keys, "item").agg(
         F.count(F.lit(1)).alias("n_obs"), F.var_pop("price").alias("vx"),
         F.covar_pop("value", "price").alias("cxy"), F.avg("value").alias("my"),
         F.avg("price").alias("mx"))
-    wanted = rows.select(*keys, F.explode("kept_items").alias("item")).distinct()
-    j = wanted.join(stats, [*keys, "item"], "left")
+    j = kept_items(rows, keys).join(stats, [*keys, "item"], "left")
     varies = F.col("vx") > 0
     slope = F.when(varies, F.col("cxy") / F.col("vx")).otherwise(F.lit(0.0))
     intercept = F.when(varies, F.col("my") - slope * F.col("mx")).otherwise(F.col("my"))
@@ -128,64 +133,70 @@ def fit_price_imputer(rows: DataFrame, keys: list[str] = UNIVERSE) -> DataFrame:
                     n_obs.alias("n_obs"))
 
 
+def item_map(table: DataFrame, keys: list[str], *values: str) -> DataFrame:
+    """``fallbacks`` per key: a map from each item, in order, to a struct of ``values``."""
+    entry = F.struct(F.col("item").alias("key"), F.struct(*values).alias("value"))
+    return table.groupBy(*keys).agg(
+        F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("fallbacks"))
+
+
+def fill_items(rows: DataFrame, fallbacks: DataFrame, keys: list[str], estimate) -> DataFrame:
+    """Add ``values``: each item of the row's fallbacks as observed, else estimated from them.
+
+    Rows whose key has no fallbacks get an empty map.
+    """
+    def one(_, fallback, value):
+        return F.when(fallback.isNotNull(), F.struct(
+            F.coalesce(value, estimate(fallback)).alias("v")))
+
+    filled = F.map_filter(F.map_zip_with("fallbacks", "items", one), lambda _, v: v.isNotNull())
+    values = F.transform_values(filled, lambda _, v: v["v"])
+    empty = F.map_from_entries(F.array().cast("array<struct<key:string,value:double>>"))
+    return rows.join(F.broadcast(fallbacks), keys, "left").withColumn(
+        "values", F.coalesce(values, empty)).drop("fallbacks")
+
+
 def impute_by_price(rows: DataFrame, keys: list[str] = UNIVERSE,
                     fit: DataFrame | None = None) -> DataFrame:
     """Observed value, else the fitted line at the row's price truncated
-    toward zero, for every kept item; dropped items are absent.
-
-    Works on one record per (row, kept item): the kept items are joined to
-    the run's coefficients and to the observed values by key, then gathered
-    back into one map per row. Equi-joins keep the cost linear in the cells,
-    where looking each kept item up in the row's map would scan the map once
-    per item.
-    """
+    toward zero, for every kept item; dropped items are absent."""
     fit = fit if fit is not None else fit_price_imputer(rows, keys)
-    row_id = [*keys, *ROW_KEY]
-    observed = rows.select(*row_id, F.explode("items").alias("item", "value"))
-    wanted = rows.select(*row_id, "price", F.explode("kept_items").alias("item"))
-    cells = wanted.join(fit.select(*keys, "item", "slope", "intercept"), [*keys, "item"]).join(
-        observed, [*row_id, "item"], "left")
-    fitted = trunc_toward_zero(F.col("intercept") + F.col("slope") * F.col("price"))
-    value = F.coalesce(F.col("value"), fitted)
-    maps = cells.groupBy(*row_id).agg(F.map_from_entries(F.array_sort(F.collect_list(
-        F.struct(F.col("item").alias("key"), value.alias("value"))))).alias("values"))
-    return with_item_maps(rows, maps, row_id)
-
-
-def with_item_maps(rows: DataFrame, maps: DataFrame, row_id: list[str]) -> DataFrame:
-    """Add each row's filled items; rows of a run without kept items get an empty map."""
-    empty = F.map_from_entries(F.array().cast("array<struct<key:string,value:double>>"))
-    return rows.join(maps, row_id, "left").withColumn("values", F.coalesce("values", empty))
+    return fill_items(rows, item_map(fit, keys, "slope", "intercept"), keys, lambda line:
+                      trunc_toward_zero(line["intercept"] + line["slope"] * F.col("price")))
 
 
 def price_band(price):
     return F.floor(F.log2(price))
 
 
-def impute_by_peer_median(rows: DataFrame, keys: list[str] = UNIVERSE) -> DataFrame:
-    """Observed value, else the median of the item among rows of the same run
-    and price band floor(log2(price)), else over the whole run.
+def group_medians(obs: DataFrame, groups: list[str], name: str) -> DataFrame:
+    """Exact median of ``value`` per group: the mean of the middle one or two.
 
-    Medians are exact (``percentile`` 0.5: the mean of the two middle values
-    for an even count), grouped by (run, band, item). As in
-    :func:`impute_by_price`, the filling works on one record per (row, kept
-    item) joined by key to the observed value and both medians.
+    Values are sorted and numbered over all tasks, so no task holds a whole group.
     """
-    row_id = [*keys, *ROW_KEY]
+    obs = obs.filter("value is not null")
+    sizes = obs.groupBy(*groups).agg(F.count(F.lit(1)).alias("_size"))
+    placed = ordered_scan(obs.select(*groups, "value"), [F.col("value").asc()], position="_place",
+                          partition_by=groups).join(sizes, groups)
+    middle = F.abs(2 * F.col("_place") - F.col("_size") - 1) <= 1
+    return placed.filter(middle).groupBy(*groups).agg(F.avg("value").alias(name))
+
+
+def impute_by_peer_median(rows: DataFrame, keys: list[str] = UNIVERSE) -> DataFrame:
+    """Observed value, else the median of the item among rows of the same run
+    and price band floor(log2(price)), else over the whole run."""
     banded = rows.withColumn("_band", price_band(F.col("price")))
-    observed = banded.select(*row_id, "_band", F.explode("items").alias("item", "value"))
-    kept = rows.select(*keys, F.explode("kept_items").alias("item")).distinct()
-    obs = observed.join(kept, [*keys, "item"], "left_semi")
-    band_med = obs.groupBy(*keys, "_band", "item").agg(F.median("value").alias("band_med"))
-    run_med = obs.groupBy(*keys, "item").agg(F.median("value").alias("run_med"))
-    cells = (banded.select(*row_id, "_band", F.explode("kept_items").alias("item"))
-             .join(obs.select(*row_id, "item", "value"), [*row_id, "item"], "left")
-             .join(band_med, [*keys, "_band", "item"], "left")
-             .join(run_med, [*keys, "item"], "left"))
-    value = F.coalesce("value", "band_med", "run_med")
-    maps = cells.groupBy(*row_id).agg(F.map_from_entries(F.array_sort(F.collect_list(
-        F.struct(F.col("item").alias("key"), value.alias("value"))))).alias("values"))
-    return with_item_maps(rows, maps, row_id)
+    kept = kept_items(rows, keys)
+    obs = banded.select(*keys, "_band", F.explode("items").alias("item", "value")).join(
+        F.broadcast(kept), [*keys, "item"], "left_semi")
+    band_med = group_medians(obs, [*keys, "_band", "item"], "band_med")
+    run_med = group_medians(obs, [*keys, "item"], "run_med")
+    medians = (banded.select(*keys, "_band").distinct().join(kept, keys)
+               .join(band_med, [*keys, "_band", "item"], "left")
+               .join(run_med, [*keys, "item"], "left")
+               .withColumn("median", F.coalesce("band_med", "run_med")))
+    return fill_items(banded, item_map(medians, [*keys, "_band"], "median"), [*keys, "_band"],
+                      lambda peers: peers["median"]).drop("_band")
 
 
 def price_correlations(filled: DataFrame, keys: list[str] = UNIVERSE) -> DataFrame:
@@ -275,7 +286,7 @@ class Preparation:
 
     @property
     def all_rows(self) -> DataFrame:
-        return self._get("all_rows", lambda: freeze(self.row_flags.filter("kept").drop(
+        return self._get("all_rows", lambda: store(self.row_flags.filter("kept").drop(
             "missing_items", "width", "kept")))
 
     @property
@@ -283,7 +294,7 @@ class Preparation:
         """Runs where a kept item has no observed value among surviving rows."""
         def build():
             rows = self.all_rows
-            wanted = rows.select(*self.keys, F.explode("kept_items").alias("item")).distinct()
+            wanted = kept_items(rows, self.keys)
             seen = rows.select(*self.keys, F.explode(F.map_keys("items")).alias("item")).distinct()
             return wanted.join(seen, [*self.keys, "item"], "left_anti").select(
                 *self.keys).distinct()
@@ -293,7 +304,7 @@ class Preparation:
     def rows(self) -> DataFrame:
         if self.on_empty_item == "flag":
             return self._get("rows", lambda: self.all_rows.join(
-                self.failed_runs, self.keys, "left_anti"))
+                F.broadcast(self.failed_runs), self.keys, "left_anti"))
         return self.all_rows
 
     @property
@@ -303,8 +314,8 @@ class Preparation:
     @property
     def filled(self) -> DataFrame:
         if self.imputer == "median":
-            return self._get("filled", lambda: freeze(impute_by_peer_median(self.rows, self.keys)))
-        return self._get("filled", lambda: freeze(impute_by_price(self.rows, self.keys,
+            return self._get("filled", lambda: store(impute_by_peer_median(self.rows, self.keys)))
+        return self._get("filled", lambda: store(impute_by_price(self.rows, self.keys,
                                                                   self.imputer_fit)))
 
     @property

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fairvalue.operators import bars as B
 from fairvalue.operators import panel as P
 from fairvalue.operators import statements as S
-from fairvalue.session import freeze
+from fairvalue.session import store
 from fairvalue.sources.tables import read_table
 from fairvalue.sources.universe import read_universe_lists
 
@@ -39,7 +39,7 @@ class Assembly:
     @cached_property
     def latest(self) -> DataFrame:
         # Read three times downstream (dates, items, status): materialise once.
-        return freeze(S.latest_statement_values(self.statement_lines))
+        return store(S.latest_statement_values(self.statement_lines))
 
     @cached_property
     def off_cycle(self) -> DataFrame:
@@ -51,7 +51,7 @@ class Assembly:
 
     @cached_property
     def span_bars(self) -> DataFrame:
-        return freeze(B.bars_in_report_span(self.off_cycle, self.clean_bars))
+        return store(B.bars_in_report_span(self.off_cycle, self.clean_bars))
 
     @cached_property
     def coverage(self) -> DataFrame:
@@ -81,11 +81,11 @@ class Assembly:
 
     @cached_property
     def status(self) -> DataFrame:
-        return freeze(P.ticker_status(self.latest, self.coverage, self.priced))
+        return store(P.ticker_status(self.latest, self.coverage, self.priced))
 
     @cached_property
     def panel(self) -> DataFrame:
-        return freeze(P.build_panel(self.lists, self.priced, self.items, self.status))
+        return store(P.build_panel(self.lists, self.priced, self.items, self.status))
 
     @cached_property
     def rejections(self) -> DataFrame:

@@ -96,3 +96,14 @@ def freeze(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df):
+    """Write a DataFrame that several later stages read as Parquet, and read it back.
+
+    Like :func:`freeze` it cuts the lineage. Readers take only the columns they
+    need, which suits wide rows; the partitioning is not kept.
+    """
+    path = scratch_path(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
