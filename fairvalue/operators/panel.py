@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 UNIVERSE = ["snapshot_id", "universe"]
 PANEL_COLUMNS = ["snapshot_id", "universe", "company_id", "ticker", "report_seq",
                  "report_date", "price", "items"]
+PANEL_SCHEMA = ("snapshot_id bigint, universe string, company_id bigint, ticker string, report_seq int, "
+                "report_date date, price double, items map<string,double>")
 REASONS = ("no_statements", "no_bars", "coverage", "price_count", "bad_price")
 
 
@@ -73,16 +75,16 @@ def legacy_panel_export(panel: DataFrame) -> DataFrame:
     The item list of a universe (a few hundred labels) is gathered once per
     universe and joined to its rows; the per-universe table is small.
     """
-    lists = universe_items(panel).groupBy(*UNIVERSE).agg(
-        F.array_sort(F.collect_list("item")).alias("all_items"))
-    j = panel.join(lists, UNIVERSE)
-    filled = F.transform("all_items", lambda k: F.coalesce(F.col("items")[k], F.lit(-1.0)))
+    lists = universe_items(panel).groupBy(*UNIVERSE).agg(F.map_from_entries(F.array_sort(
+        F.collect_list(F.struct("item", F.lit(-1.0).alias("gap"))))).alias("gaps"))
+    empty = F.map_from_entries(F.array().cast("array<struct<key:string,value:double>>"))
+    j = panel.join(F.broadcast(lists), UNIVERSE, "left").withColumn("gaps", F.coalesce("gaps", empty))
     return j.select(
         *UNIVERSE,
         F.concat_ws(".", F.col("company_id").cast("string"),
                     F.col("report_seq").cast("string")).alias("legacy_key"),
         F.col("price").alias("stock_price"),
-        F.map_from_arrays("all_items", filled).alias("items"))
+        F.map_zip_with("gaps", "items", lambda _, gap, value: F.coalesce(value, gap)).alias("items"))
 
 
 def universe_quality_report(lists: DataFrame, status: DataFrame, panel: DataFrame) -> DataFrame:

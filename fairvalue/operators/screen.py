@@ -180,7 +180,7 @@ def write_screen(screen: DataFrame, path: str) -> None:
     """One CSV file with header, in position order; names quoted when needed."""
     (screen.orderBy("position").coalesce(1).write.mode("overwrite")
      .option("header", True).option("quoteAll", False).option("escape", '"')
-     .csv(path))
+     .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path))
 
 
 # Reference SQL (DuckDB) over the raw tables, used by the tests.

@@ -83,9 +83,13 @@ class Assembly:
     def status(self) -> DataFrame:
         return store(P.ticker_status(self.latest, self.coverage, self.priced))
 
+    @cached_property
+    def unstored_panel(self) -> DataFrame:
+        return P.build_panel(self.lists, self.priced, self.items, self.status)
+
     @cached_property
     def panel(self) -> DataFrame:
-        return store(P.build_panel(self.lists, self.priced, self.items, self.status))
+        return store(self.unstored_panel)
 
     @cached_property
     def rejections(self) -> DataFrame:
@@ -99,10 +103,15 @@ def write_panel(panel: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Panel as Parquet partitioned by universe (partition pruning per sector).
 
     Dynamic partition overwrite replaces only the universes being written.
+    Adaptive execution splits the rows of a universe too large for one task.
     """
-    spark = panel.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (panel.repartition("universe").write.mode(mode).partitionBy("universe").parquet(path))
+    (panel.hint("rebalance", F.col("universe")).write.mode(mode)
+     .option("partitionOverwriteMode", "dynamic").partitionBy("universe").parquet(path))
+
+
+def read_panel(spark: SparkSession, path: str) -> DataFrame:
+    """A panel stored by :func:`write_panel`."""
+    return spark.read.schema(P.PANEL_SCHEMA).parquet(path).select(*P.PANEL_COLUMNS)
 
 
 def write_rejections(rejections: DataFrame, path: str) -> None:
@@ -113,24 +122,56 @@ def write_quarantine(statement_lines: DataFrame, path: str) -> DataFrame:
     """Write rejected statement rows and return the count per reason."""
     rejected = S.validate_statement_lines(statement_lines)
     rejected.write.mode("overwrite").parquet(path)
-    return S.reject_counts(statement_lines.sparkSession.read.parquet(path))
+    return S.reject_counts(statement_lines.sparkSession.read.schema(rejected.schema).parquet(path))
+
+
+LEGACY_PARTITIONS = "snapshot_id bigint, universe string"
 
 
 def write_legacy_panel(panel: DataFrame, path: str) -> None:
-    """One flat CSV per universe: key, price and one column per item (-1 if
-    missing). Column sets differ between universes, so each universe is
-    written to its own folder with its own header."""
+    """One flat CSV per snapshot and universe: key, price and one column per item (-1 if missing).
+
+    Items differ between universes, so each file has its own header, the first
+    of its lines. Every field is quoted, which keeps labels as they are; they may
+    not hold line breaks. A large file is a folder of parts, to be read in order.
+    """
     flat = P.legacy_panel_export(panel)
-    universes = [r[0] for r in flat.select("universe").distinct().collect()]
-    for u in universes:
-        part = flat.filter(F.col("universe") == u)
-        keys = part.select(F.map_keys("items").alias("k")).limit(1).collect()
-        names = keys[0]["k"] if keys else []
-        cols = [F.col("legacy_key").alias("Ticker"), F.col("stock_price").alias("Stock_Price")]
-        cols += [F.col("items")[n].alias(n) for n in names]
-        safe = u.replace("/", "_")
-        part.select(*cols).coalesce(1).write.mode("overwrite").option("header", True).csv(
-            f"{path.rstrip('/')}/{safe}")
+
+    def line(fields):
+        quoted = F.transform(fields, lambda f: F.concat(F.lit('"'), F.replace(f, F.lit('"'), F.lit('""')), F.lit('"')))
+        return F.concat_ws(",", quoted).alias("line")
+
+    names = flat.groupBy(*P.UNIVERSE).agg(F.first(F.map_keys("items")).alias("names"))
+    header = names.select(*P.UNIVERSE, F.lit("").alias("legacy_key"), line(
+        F.concat(F.array(F.lit("Ticker"), F.lit("Stock_Price")), "names")))
+    rows = flat.select(*P.UNIVERSE, "legacy_key", line(F.concat(
+        F.array("legacy_key", F.col("stock_price").cast("string")),
+        F.map_values("items").cast("array<string>"))))
+    order = [*P.UNIVERSE, "legacy_key"]
+    (header.unionByName(rows).repartitionByRange(*order).sortWithinPartitions(*order)
+     .drop("legacy_key").write.partitionBy(*P.UNIVERSE).text(path))
+
+
+def read_legacy_panel(spark: SparkSession, path: str, universe: str | None = None) -> DataFrame:
+    """Panel rows from the files of :func:`write_legacy_panel`; -1 means missing.
+
+    With ``universe`` only the files of that universe are read.
+    """
+    lines = spark.read.schema(f"value string, {LEGACY_PARTITIONS}").text(path)
+    if universe is not None:
+        lines = lines.filter(F.col("universe") == universe)
+    quoted = F.regexp_extract_all("value", F.lit('"((?:[^"]|"")*+)"'), 1)
+    fields = lines.select(*P.UNIVERSE, F.transform(
+        quoted, lambda f: F.replace(f, F.lit('""'), F.lit('"'))).alias("f"))
+    is_header = F.col("f")[0] == "Ticker"
+    # One header per file, of a few hundred labels.
+    headers = fields.filter(is_header).select(*P.UNIVERSE, F.expr("slice(f, 3, size(f))").alias("names"))
+    rows = fields.filter(~is_header).join(F.broadcast(headers), P.UNIVERSE)
+    items = F.map_from_arrays("names", F.expr("slice(f, 3, size(f))").cast("array<double>"))
+    key = F.split(F.col("f")[0], r"\.")
+    return rows.select(
+        *P.UNIVERSE, key[0].cast("bigint").alias("company_id"), key[1].cast("int").alias("report_seq"),
+        F.col("f")[1].cast("double").alias("price"), F.map_filter(items, lambda _, v: v != -1).alias("items"))
 
 
 def refresh_panel(stored_panel: DataFrame, stored_rejections: DataFrame | None,

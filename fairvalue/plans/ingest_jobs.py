@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairvalue.operators.quotes import latest_profiles
+from fairvalue.session import scratch_path
 from fairvalue.sources import pages, universe
 from fairvalue.sources.tables import read_table
 
@@ -24,8 +25,23 @@ def filter_universe(spark: SparkSession, root: str) -> DataFrame:
     return pages.filter_universe(read_table(spark, root, "listing_pages"))
 
 
-def collect_universe_lists(spark: SparkSession, root: str) -> DataFrame:
-    return pages.collect_universe_lists(read_table(spark, root, "listing_pages"))
+def collect_universe_lists(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write one ticker list per universe under ``out``, going on after a stop; returns all lists there."""
+    out = out or scratch_path(spark, "ticker-lists")
+    write_universe_lists(spark, read_table(spark, root, "listing_pages"), out)
+    return read_written_lists(spark, out)
+
+
+def refresh_universe_lists(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the stored screener crawl into the newest ticker lists and write the result to ``out``.
+
+    Companies keep their ids, so that stored panels stay valid; the lists read stay as they are.
+    """
+    out = out or scratch_path(spark, "refreshed-lists")
+    fresh = pages.collect_universe_lists(read_table(spark, root, "listing_pages"))
+    merged = universe.refresh_lists(read_table(spark, root, "universe_lists"), fresh)
+    merged.write.parquet(out)
+    return spark.read.schema(merged.schema).parquet(out)
 
 
 def read_universe_lists(spark: SparkSession, root: str) -> DataFrame:
@@ -90,5 +106,6 @@ def write_universe_lists(spark: SparkSession, listing_pages: DataFrame, out_dir:
 
 def read_written_lists(spark: SparkSession, out_dir: str) -> DataFrame:
     """Read lists written by :func:`write_universe_lists` back as rows."""
-    df = spark.read.option("header", True).schema("company_id bigint, ticker string").csv(out_dir)
+    schema = "company_id bigint, ticker string, list_file string"
+    df = spark.read.option("header", True).option("pathGlobFilter", "*.csv").schema(schema).csv(out_dir)
     return df.select("list_file", "company_id", "ticker")

@@ -22,7 +22,7 @@ from fairvalue.operators import trading as TRD
 from fairvalue.operators.evaluation import ratio_error_agg
 from fairvalue.operators.quotes import current_quotes, latest_profiles
 from fairvalue.plans.assembly import Assembly
-from fairvalue.session import freeze
+from fairvalue.session import freeze, scratch_path, store
 from fairvalue.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -307,9 +307,15 @@ def score_latest(spark: SparkSession, root: str, config_id: int | None = None
     return out, in_sample
 
 
-def score_latest_reports(spark: SparkSession, root: str, config_id: int | None = None
-                         ) -> DataFrame:
-    return score_latest(spark, root, config_id)[0]
+def score_latest_reports(spark: SparkSession, root: str, config_id: int | None = None,
+                         out: str | None = None) -> DataFrame:
+    """Write the predictions file and, beside it, the in-sample error; returns the predictions."""
+    out = out or scratch_path(spark, "predictions")
+    scored, in_sample = score_latest(spark, root, config_id)
+    scored = store(scored)
+    write_predictions(scored, f"{out}/predictions")
+    in_sample.coalesce(1).write.mode("overwrite").json(f"{out}/in-sample-error")
+    return scored
 
 
 def write_predictions(predictions: DataFrame, path: str) -> None:
@@ -323,7 +329,7 @@ def write_predictions(predictions: DataFrame, path: str) -> None:
         F.col("current_price").alias("Current Price"),
         F.col("predicted_price").alias("Predicted Price"))
     (out.orderBy("").coalesce(1).write.mode("overwrite").option("header", True)
-     .option("quote", '"').option("escape", '"').csv(path))
+     .option("quote", '"').option("escape", '"').options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path))
 
 
 def most_mispriced(spark: SparkSession, root: str, n: int = 10,

@@ -1,13 +1,17 @@
 """Assembly and preparation queries over a data folder.
 
 Each function takes (spark, root) where ``root`` holds the raw tables, and
-returns a lazy DataFrame. Preparation queries use the default run settings
+returns a DataFrame. Jobs with stored results take the folder for them as
+``out`` (a new one in the shared scratch folder if left out) and return the rows
+as stored. Preparation queries use the default run settings
 (column threshold 0.590001, row threshold 0.484, nlarge 10) for every
 universe.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +22,14 @@ from fairvalue.operators import splits as SP
 from fairvalue.operators import statements as S
 from fairvalue.operators.quotes import (CURRENT_QUOTES_SQL, LATEST_PROFILES_SQL, current_quotes,
                                         latest_profiles)
+from fairvalue.plans import assembly as A
 from fairvalue.plans.assembly import Assembly
+from fairvalue.session import scratch_path
 from fairvalue.sources.tables import read_table
 from fairvalue.sources.universe import READ_UNIVERSE_LISTS_SQL
 
+log = logging.getLogger(__name__)
+
 UNIVERSE = PR.UNIVERSE
 
 
@@ -29,12 +37,21 @@ def _asm(spark: SparkSession, root: str, price_mode: str = "stride") -> Assembly
     return Assembly.from_tables(spark, root, price_mode)
 
 
-def validate_statement_lines(spark: SparkSession, root: str) -> DataFrame:
-    return S.validate_statement_lines(read_table(spark, root, "statement_lines"))
+def _quarantine(lines: DataFrame, path: str) -> None:
+    for r in A.write_quarantine(lines, path).collect():
+        log.info("%s statement rows rejected: %s", r["rows"], r["reason"])
+
+
+def validate_statement_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the statement rows that cannot be used to a quarantine table; log how many, by reason."""
+    out = out or scratch_path(spark, "quarantine")
+    lines = read_table(spark, root, "statement_lines")
+    _quarantine(lines, out)
+    return spark.read.schema(S.validate_statement_lines(lines).schema).parquet(out)
 
 
 def latest_statement_values(spark: SparkSession, root: str) -> DataFrame:
-    return _asm(spark, root).latest
+    return S.latest_statement_values(read_table(spark, root, "statement_lines"))
 
 
 def restatement_report(spark: SparkSession, root: str) -> DataFrame:
@@ -77,16 +94,32 @@ def report_items(spark: SparkSession, root: str) -> DataFrame:
     return _asm(spark, root).items
 
 
-def build_panel(spark: SparkSession, root: str) -> DataFrame:
-    return _asm(spark, root).panel
+def build_panel(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the tables ``panel``, ``rejections`` (with reasons) and ``quarantine``; returns the panel."""
+    out = out or scratch_path(spark, "panel")
+    asm = _asm(spark, root)
+    _quarantine(asm.statement_lines, f"{out}/quarantine")
+    A.write_panel(asm.unstored_panel, f"{out}/panel")
+    A.write_rejections(asm.rejections, f"{out}/rejections")
+    return A.read_panel(spark, f"{out}/panel")
 
 
 def panel_rejections(spark: SparkSession, root: str) -> DataFrame:
     return _asm(spark, root).rejections
 
 
-def legacy_panel_export(spark: SparkSession, root: str) -> DataFrame:
-    return P.legacy_panel_export(_asm(spark, root).panel)
+def legacy_panel_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the panel as flat files, one per universe; returns their rows."""
+    panel = _asm(spark, root).panel
+    A.write_legacy_panel(panel, out or scratch_path(spark, "legacy-panel"))
+    return P.legacy_panel_export(panel)
+
+
+def read_legacy_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The panel after a round through its flat files, in which -1 stands for a missing item."""
+    path = scratch_path(spark, "legacy-panel")
+    A.write_legacy_panel(_asm(spark, root).panel, path)
+    return A.read_legacy_panel(spark, path)
 
 
 def universe_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -145,10 +178,21 @@ def normalize_rows(spark: SparkSession, root: str) -> DataFrame:
         *UNIVERSE, "company_id", "report_seq", "price", "features")
 
 
-def prepare_training_sets(spark: SparkSession, root: str) -> DataFrame:
+def prepare_training_sets(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the training and test rows (``sets``) and what was fitted to prepare them.
+
+    ``coefficients`` holds the line on price of every kept item of a universe,
+    ``features`` its chosen items in the order of the feature vector.
+    """
+    out = out or scratch_path(spark, "training-sets")
     prep = default_preparation(spark, root)
-    return SP.restrict_to_trained(prep.normalized, UNIVERSE).select(
-        *UNIVERSE, "company_id", "report_seq", "price", "features", "split")
+    SP.restrict_to_trained(prep.normalized, UNIVERSE).select(
+        *UNIVERSE, "company_id", "report_seq", "price", "features", "split").write.mode(
+        "overwrite").partitionBy("split").parquet(f"{out}/sets")
+    prep.imputer_fit.write.mode("overwrite").parquet(f"{out}/coefficients")
+    prep.selected.write.mode("overwrite").parquet(f"{out}/features")
+    return spark.read.schema("snapshot_id bigint, universe string, company_id bigint, report_seq int, price double, "
+                             "features array<double>, split string").parquet(f"{out}/sets")
 
 
 def latest_report(spark: SparkSession, root: str) -> DataFrame:

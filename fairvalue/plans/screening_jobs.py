@@ -1,10 +1,15 @@
-"""Screening, trading and ledger queries over a data folder, as (spark, root) jobs."""
+"""Screening, trading and ledger queries over a data folder, as (spark, root) jobs.
+
+Jobs that write files take their path as ``out``, a new one in the shared
+scratch folder if left out.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fairvalue.operators import evaluation, quotes, screen, trading
+from fairvalue.session import scratch_path, store
 from fairvalue.sources import ledgers
 from fairvalue.sources.tables import read_table
 
@@ -52,8 +57,11 @@ def ticker_rank(spark: SparkSession, root: str, query: str = DEFAULT_QUERY) -> D
     return screen.ticker_rank(_pred(spark, root), query)
 
 
-def export_screen(spark: SparkSession, root: str) -> DataFrame:
-    return screen.export_screen(_pred(spark, root))
+def export_screen(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the whole screen as one CSV file; returns its rows."""
+    rows = store(screen.export_screen(_pred(spark, root)))
+    screen.write_screen(rows, out or scratch_path(spark, "screen"))
+    return rows
 
 
 def ratio_error(spark: SparkSession, root: str) -> DataFrame:
@@ -92,8 +100,11 @@ def tune_strategy(spark: SparkSession, root: str) -> DataFrame:
     return trading.tune_strategy(_pred(spark, root), _quotes(spark, root))
 
 
-def recommend_trades(spark: SparkSession, root: str) -> DataFrame:
-    return trading.recommend_trades(_pred(spark, root), _quotes(spark, root))
+def recommend_trades(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the recommended trades as a ledger with their mean profit; returns the trades."""
+    rows = store(trading.recommend_trades(_pred(spark, root), _quotes(spark, root)))
+    trading.write_ledger(rows, out or scratch_path(spark, "ledger"))
+    return rows
 
 
 def parse_trade_ledgers(spark: SparkSession, root: str) -> DataFrame:
@@ -102,3 +113,10 @@ def parse_trade_ledgers(spark: SparkSession, root: str) -> DataFrame:
 
 def ledger_returns(spark: SparkSession, root: str) -> DataFrame:
     return ledgers.ledger_returns(read_table(spark, root, "trade_ledgers"))
+
+
+def revalue_ledgers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Reprice all stored recommendations at the current quotes and write every ledger anew."""
+    rows = store(ledgers.revalue(read_table(spark, root, "trade_ledgers"), current_quotes(spark, root)))
+    ledgers.write_revalued(rows, out or scratch_path(spark, "revalued-ledgers"))
+    return rows

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairvalue.functions.numeric import PLAIN_NUMBER
+from fairvalue.functions.numeric import PLAIN_NUMBER, round_half_away
+from fairvalue.operators.quotes import CURRENT_QUOTES_SQL
 
 FOOTER_LABEL = "Total Current Profit:"
 
@@ -58,6 +59,39 @@ def ledger_returns(ledgers: DataFrame) -> DataFrame:
         (F.col("mean_profit_pct") - F.col("printed_pct")).alias("difference"))
 
 
+def revalue(ledgers: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Every stored trade at the current price of exactly its ticker, with the profit to date.
+
+    Without a quote the ledger's own price stays (``repriced`` is false). The
+    profit, in percent to two places, is NULL where a price is missing or 0.
+    """
+    now = quotes.select("ticker", F.col("current_price").alias("quote"))
+    rows = parse_trade_ledgers(ledgers).join(now, "ticker", "left").withColumn(
+        "current_price", F.coalesce("quote", "current_price"))
+    bought = F.col("action") == "Buy"
+    gain = F.when(bought, F.try_divide("current_price", "data_price")).otherwise(
+        F.try_divide("data_price", "current_price"))
+    return rows.select("ledger_file", "line_no", "action", "ticker", "data_price", "current_price",
+                       F.col("quote").isNotNull().alias("repriced"),
+                       round_half_away((gain - 1) * 100).alias("profit_pct"))
+
+
+def write_revalued(rows: DataFrame, path: str) -> None:
+    """Each ledger as CSV in its own folder: trades in their order, then two lines with the mean profit."""
+    footer = rows.groupBy("ledger_file").agg(
+        F.max("line_no").alias("last"), F.round(F.avg("profit_pct"), 2).alias("mean"))
+    mean = F.concat(F.coalesce(F.col("mean").cast("string"), F.lit("0.0")), F.lit("%"))
+    lines = footer.select("ledger_file", F.posexplode(F.array(F.lit(FOOTER_LABEL), mean)).alias("n", "action"), "last")
+    trades = rows.select(
+        "ledger_file", "line_no", "action", "ticker", "data_price", "current_price",
+        F.concat(F.col("profit_pct").cast("string"), F.lit("%")).alias("current_profit"))
+    order = ["ledger_file", "line_no"]
+    (trades.unionByName(lines.select("ledger_file", (F.col("last") + F.col("n") + 1).alias("line_no"), "action"),
+                        allowMissingColumns=True)
+     .repartitionByRange(*order).sortWithinPartitions(*order).drop("line_no")
+     .write.mode("overwrite").partitionBy("ledger_file").option("header", True).options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path))
+
+
 _NUM = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 
@@ -90,3 +124,13 @@ SELECT d.ledger_file, coalesce(t.positions, 0) AS positions, t.mean_profit_pct,
 FROM (SELECT DISTINCT ledger_file FROM trade_ledgers) d
 LEFT JOIN t USING (ledger_file) LEFT JOIN f USING (ledger_file)
 """
+
+REVALUE_LEDGERS_SQL = f"""
+WITH t AS (SELECT p.ledger_file, p.line_no, p.action, p.ticker, p.data_price,
+             coalesce(q.current_price, p.current_price) AS current_price,
+             q.current_price IS NOT NULL AS repriced
+           FROM ({PARSE_TRADE_LEDGERS_SQL}) p LEFT JOIN ({CURRENT_QUOTES_SQL}) q USING (ticker))
+SELECT *, round((CASE WHEN action = 'Buy' THEN current_price / nullif(data_price, 0)
+                 ELSE data_price / nullif(current_price, 0) END - 1) * 100, 2) AS profit_pct
+FROM t
+"""

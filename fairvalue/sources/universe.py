@@ -49,6 +49,30 @@ def read_universe_lists(lines: DataFrame) -> DataFrame:
         F.col("company_id").cast("bigint"), "ticker", "label")
 
 
+def refresh_lists(stored_lines: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Newest stored lists merged with freshly collected ones (list_file, ticker).
+
+    One row per (universe, ticker): ``kept`` if both have it or the universe was
+    not crawled, ``new`` or ``gone`` otherwise. Stored tickers keep their lowest
+    company id, new ones take the next numbers in byte order of ticker.
+    """
+    newest = stored_lines.agg(F.max("snapshot_id").alias("snapshot_id"))
+    lists = read_universe_lists(stored_lines.join(F.broadcast(newest), "snapshot_id", "left_semi"))
+    stored = lists.groupBy("universe", "ticker").agg(F.min("company_id").alias("company_id"))
+    last = lists.groupBy("universe").agg(F.max("company_id").alias("last"))
+    crawl = fresh.select(F.regexp_replace("list_file", r"\.csv$", "").alias("universe"), "ticker").distinct()
+    crawled = crawl.select("universe").distinct().withColumn("crawled", F.lit(True))
+    both = stored.join(crawl.withColumn("fresh", F.lit(True)), ["universe", "ticker"], "left").join(
+        F.broadcast(crawled), "universe", "left")
+    known = both.select("universe", "ticker", "company_id", F.when(
+        F.col("fresh").isNotNull() | F.col("crawled").isNull(), "kept").otherwise("gone").alias("status"))
+    new = ordered_scan(crawl.join(stored, ["universe", "ticker"], "left_anti"), [F.col("ticker").asc()],
+                       position="place", partition_by=["universe"])
+    return known.unionByName(new.join(F.broadcast(last), "universe", "left").select(
+        "universe", "ticker", (F.coalesce("last", F.lit(0)) + F.col("place")).alias("company_id"),
+        F.lit("new").alias("status"))).select("universe", "ticker", "company_id", "status")
+
+
 def list_sector_mismatches(lists: DataFrame, profiles: DataFrame) -> DataFrame:
     """Tickers whose sector lists disagree with their profile sector.
 
