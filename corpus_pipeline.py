@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fairvalue.llm import decontaminate, jaccard_join, language, packing, repeats
 from fairvalue.session import scratch_path
@@ -22,7 +23,8 @@ REPEAT_BYTES = 200
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without letters and those too unlike all languages of the labelled ones."""
-    return language.identify(docs, language.train(docs)).filter("language.accepted").select(*docs.columns)
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    return language.identify(rows, language.train(docs)).filter("language.accepted").select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ def test_all_stages_on_the_documents(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{root}/documents.parquet")
     odd = docs.limit(3).select("doc_id", F.lit(None).cast("string").alias("text"), "lang", "source", "n_chars")
-    docs = docs.union(odd).union(docs.limit(2)).withColumn("token", F.lit("x"))
+    docs = docs.union(odd).union(docs.limit(2)).withColumns({"token": F.lit("x"), "language": F.lit("y")})
     for name, stage in pipeline.STAGES[:-1]:
         kept = stage(spark, docs, root)
         assert kept.columns == docs.columns
