@@ -5,18 +5,16 @@ Input rows carry the run keys, ``features`` (array<double>), ``price``,
 ``model_params`` (JSON text of the family's settings).
 
 Linear families are fitted from distributed sufficient statistics
-(:mod:`fairvalue.ml.linear`). Tree ensembles and the network train each
-run's rows in one grouped task (Arrow batches through ``applyInPandas``) when
-the run's training rows are under ``local_limit``, a bound checked with a
-grouped count before any data moves (like a size-checked broadcast). Runs
-above it go to MLlib's distributed estimators (trees) or to data-parallel
-training with averaged weights (network).
+(:mod:`fairvalue.ml.linear`). Tree ensembles and the network are fitted in
+grouped tasks. The rows of a run are dealt over shards of about ``shard_rows``
+rows by a hash of their ids; each shard is fitted with the run's full settings
+and prices its own score rows. So every run, whatever its size, takes the same
+path, a run with more rows takes more tasks, and no task outgrows its memory.
 """
 
 from __future__ import annotations
 
 import json
-import logging
 
 import numpy as np
 import pandas as pd
@@ -28,14 +26,11 @@ from fairvalue.ml import linear as L
 from fairvalue.ml import mlp as M
 from fairvalue.ml import trees as TR
 
-log = logging.getLogger(__name__)
-
 FAMILIES = ("bayesian_ridge", "elastic_net", "random_forest", "column_boosting",
             "gradient_boosting", "row_boosting", "neural_net")
 LINEAR = ("bayesian_ridge", "elastic_net")
-# Training rows of one run that may be fitted inside a single task: at
-# 120 features this is about 200 MB of doubles.
-DEFAULT_LOCAL_LIMIT = 200_000
+# Rows of a run in one shard: at 120 features this is about 200 MB of doubles.
+SHARD_ROWS = 200_000
 # Trees of one forest grown by one task. The trees of a forest are
 # independent, so a large forest is spread over several tasks (each with its
 # own copy of the run's training rows) and the predictions are averaged.
@@ -76,7 +71,7 @@ def forest_chunk_trees(params: dict, chunk: int) -> int:
 
 
 def fit_local(family: str, params: dict, X: np.ndarray, y: np.ndarray, chunk: int = 0):
-    """Fit one run in memory (the grouped-task path).
+    """Fit one shard in memory.
 
     For forests, ``chunk`` selects the slice of trees this task grows; each
     slice draws from its own seed stream derived from the forest seed 0.
@@ -120,41 +115,37 @@ def fit_local(family: str, params: dict, X: np.ndarray, y: np.ndarray, chunk: in
     raise ValueError(f"family {family!r} has no in-task fitter")
 
 
-def _assign_tasks(sel: DataFrame, keys: list[str], forest: bool) -> DataFrame:
-    """Number the fitting tasks, costliest first, one shuffle partition each.
+def _assign_tasks(sel: DataFrame, keys: list[str], ids: list[str], forest: bool, shard_rows: int) -> DataFrame:
+    """Number the fitting tasks, runs with the costliest first, one shuffle partition each.
 
-    A task is one run (and, for forests, one slice of its trees). The task
-    list has one row per task, bounded by the number of configurations times
-    the slices per forest, so it is collected and broadcast. Range
-    partitioning on the task number gives every task its own partition (hash
-    partitioning of a few keys leaves some partitions empty and doubles up
-    others), and partitions start in number order, so the largest fits are
-    not left for last.
+    A task is one shard of a run (and, for forests, one slice of its trees). The
+    driver sees one row per run. Range partitioning on the task number gives
+    every task its own partition (hash partitioning of a few keys leaves some
+    empty and doubles up others), and partitions start in number order.
     """
-    spark = sel.sparkSession
-    sizes = sel.groupBy(*keys, "_chunk").agg(
-        F.sum(F.col("fit_row").cast("long")).alias("_n"), F.first("model_params").alias("_p"))
-    rows = sizes.collect()
-
-    def cost(r):
-        p = json.loads(r["_p"] or "{}")
-        if forest:
-            steps = forest_chunk_trees(p, r["_chunk"])
-        else:
-            steps = int(p.get("n_estimators", p.get("epochs", 1)))
-        return (r["_n"] or 0) * max(1, steps)
-
-    ordered = sorted(rows, key=cost, reverse=True)
+    runs = []
+    for r in sel.groupBy(*keys).agg(F.count_if("fit_row").alias("n_fit"), F.count_if("score_row").alias("n_score"),
+                                    F.first("model_params").alias("params")).collect():
+        p = json.loads(r["params"] or "{}")
+        steps = int(p.get("n_estimators", p.get("epochs", 100)))
+        chunks = max(1, -(-steps // TREES_PER_TASK)) if forest else 1
+        shards = max(1, -(-max(r["n_fit"], r["n_score"]) // shard_rows))
+        runs.append((r["n_fit"] / shards * steps / chunks, [r[k] for k in keys], shards, chunks))
+    rows, first = [], 0
+    for _, key, shards, chunks in sorted(runs, key=lambda run: run[0], reverse=True):
+        rows.append((*key, shards, chunks, first))
+        first += shards * chunks
     schema = T.StructType([*[sel.schema[k] for k in keys],
-                           T.StructField("_chunk", T.IntegerType()),
-                           T.StructField("_task", T.IntegerType())])
-    tasks = spark.createDataFrame(
-        [(*[r[k] for k in keys], int(r["_chunk"]), i) for i, r in enumerate(ordered)], schema)
-    tagged = sel.join(F.broadcast(tasks), [*keys, "_chunk"])
-    return tagged.repartitionByRange(max(1, len(ordered)), "_task")
+                           *[T.StructField(c, T.IntegerType()) for c in ("_shards", "_chunks", "_first")]])
+    plan = F.broadcast(sel.sparkSession.createDataFrame(rows, schema))
+    dealt = sel.join(plan, keys).select("*", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)).alias("_chunk"))
+    shard = F.pmod(F.xxhash64(*ids), F.col("_shards")).cast("int")
+    return dealt.withColumn("_task", F.col("_first") + shard * F.col("_chunks") + F.col("_chunk")).drop(
+        "_shards", "_chunks", "_first").repartitionByRange(max(1, first), "_task")
 
 
-def _grouped_fit(data: DataFrame, keys: list[str], ids: list[str], family: str) -> DataFrame:
+def _grouped_fit(data: DataFrame, keys: list[str], ids: list[str], family: str,
+                 shard_rows: int) -> DataFrame:
     forest = family == "random_forest"
     schema = T.StructType([*[data.schema[k] for k in keys], *[data.schema[i] for i in ids],
                            T.StructField("prediction", T.DoubleType()),
@@ -180,14 +171,7 @@ def _grouped_fit(data: DataFrame, keys: list[str], ids: list[str], family: str)
         return out
 
     sel = data.select(*keys, *ids, "features", "price", "fit_row", "score_row", "model_params")
-    if forest:
-        n_est = F.coalesce(F.get_json_object("model_params", "$.n_estimators").cast("int"),
-                           F.lit(100))
-        n_chunks = F.greatest(F.lit(1), F.ceil(n_est / TREES_PER_TASK).cast("int"))
-        sel = sel.withColumn("_chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1)))
-    else:
-        sel = sel.withColumn("_chunk", F.lit(0))
-    sel = _assign_tasks(sel, keys, forest)
+    sel = _assign_tasks(sel, keys, ids, forest, shard_rows)
     out = sel.groupBy("_task").applyInPandas(run, schema)
     if not forest:
         return out.drop("_trees")
@@ -224,146 +208,11 @@ def _linear_fit(data: DataFrame, keys: list[str], ids: list[str], family: str) -
     return L.linear_predictions(scored, coefs, keys).select(*keys, *ids, "prediction")
 
 
-def _mllib_fit(data: DataFrame, keys: list[str], ids: list[str], family: str,
-               key: tuple) -> DataFrame:
-    """Distributed fallback for one oversized run (tree families)."""
-    from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-
-    cond = F.lit(True)
-    for k, v in zip(keys, key):
-        cond = cond & (F.col(k) == F.lit(v))
-    run = data.filter(cond)
-    p = json.loads(run.select("model_params").first()[0] or "{}")
-    vec = run.withColumn("fv", array_to_vector("features"))
-    depth = int(p.get("max_depth") or 30)
-    if depth > 30:
-        log.warning("run %s: depth %s capped at 30 by MLlib", key, depth)
-    depth = min(depth, 30)
-    if family == "random_forest":
-        est = RandomForestRegressor(
-            featuresCol="fv", labelCol="price", numTrees=int(p.get("n_estimators", 100)),
-            maxDepth=depth, featureSubsetStrategy=str(p.get("max_features", "sqrt")),
-            minInstancesPerNode=int(p.get("min_samples_leaf", 1)),
-            bootstrap=bool(p.get("bootstrap", True)), seed=0)
-    else:
-        loss = {"absolute_error": "absolute"}.get(p.get("loss", "squared_error"), "squared")
-        est = GBTRegressor(
-            featuresCol="fv", labelCol="price", maxIter=int(p.get("n_estimators", 100)),
-            stepSize=float(p.get("learning_rate", 0.1)), maxDepth=depth,
-            subsamplingRate=float(p.get("subsample", 1.0)), lossType=loss, seed=0)
-    model = est.fit(vec.filter("fit_row"))
-    out = model.transform(vec.filter("score_row"))
-    return out.select(*keys, *ids, "prediction")
-
-
-def _pack(state) -> bytes:
-    import io
-
-    buf = io.BytesIO()
-    np.savez(buf, *state)
-    return buf.getvalue()
-
-
-def _unpack(blob: bytes) -> list[np.ndarray]:
-    import io
-
-    with np.load(io.BytesIO(blob)) as z:
-        return [z[f"arr_{i}"] for i in range(len(z.files))]
-
-
-def _shard_steps(blob: bytes, steps: int, lr: float, d: int, ids: list[str]):
-    """Task function: Adam steps on one shard from the packed state."""
-
-    def local(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(ids, kind="stable")
-        st = _unpack(blob)
-        k = (len(st) - 1) // 3
-        X = np.asarray(pdf["features"].tolist(), dtype=np.float64).reshape(len(pdf), d)
-        y = pdf["price"].to_numpy(dtype=np.float64)
-        out = M.adam_steps(st[:k], st[k:2 * k], st[2 * k:3 * k], int(st[-1][0]), X, y, steps, lr)
-        packed = _pack([*out[0], *out[1], *out[2], np.asarray([out[3]])])
-        return pd.DataFrame({"_shard": [int(pdf["_shard"].iloc[0])], "n": [len(pdf)],
-                             "state": [packed]})
-
-    return local
-
-
-def _federated_mlp_fit(data: DataFrame, keys: list[str], ids: list[str], key: tuple,
-                       local_limit: int, rounds: int = 50) -> DataFrame:
-    """Data-parallel network training for one oversized run.
-
-    The run's training rows are hashed into shards of at most about half the
-    in-task limit and written once to the shared checkpoint folder. Each
-    round, every shard takes its share of the Adam steps from the current
-    weights and moments in its own task; the driver averages the returned
-    state by shard row count (federated averaging). Only the weights, a few
-    thousand numbers per shard, pass through the driver.
-    """
-    from fairvalue.session import freeze
-
-    cond = F.lit(True)
-    for k, v in zip(keys, key):
-        cond = cond & (F.col(k) == F.lit(v))
-    run = data.filter(cond)
-    p = json.loads(run.select("model_params").first()[0] or "{}")
-    epochs, lr = int(p.get("epochs", 1000)), float(p.get("lr", 0.001))
-    n = run.filter("fit_row").count()
-    shards = max(2, -(-2 * n // local_limit))
-    train = freeze(run.filter("fit_row").select(
-        F.pmod(F.xxhash64(*ids), F.lit(shards)).cast("int").alias("_shard"), *ids,
-        "features", "price"))
-    d = len(train.select("features").first()[0])
-    params = M.init_weights(d, 42)
-    m = [np.zeros_like(a) for a in params]
-    v = [np.zeros_like(a) for a in params]
-    t = 0
-    rounds = max(1, min(rounds, epochs))
-    schema = "_shard int, n long, state binary"
-    for r in range(rounds):
-        steps = epochs // rounds + (1 if r < epochs % rounds else 0)
-        blob = _pack([*params, *m, *v, np.asarray([t])])
-        res = train.groupBy("_shard").applyInPandas(
-            _shard_steps(blob, steps, lr, d, ids), schema).collect()
-        total = float(sum(row["n"] for row in res))
-        states = [(row["n"] / total, _unpack(row["state"])) for row in res]
-        k = len(params)
-        avg = [sum(wt * st[i] for wt, st in states) for i in range(3 * k)]
-        params, m, v = avg[:k], avg[k:2 * k], avg[2 * k:]
-        t += steps
-    final = params
-
-    def score(batches):
-        for pdf in batches:
-            X = np.asarray(pdf["features"].tolist(), dtype=np.float64).reshape(len(pdf), d)
-            out = pdf[[*keys, *ids]].copy()
-            out["prediction"] = M.predict(final, X) if len(pdf) else np.zeros(0)
-            yield out
-
-    out_schema = T.StructType([*[data.schema[c] for c in (*keys, *ids)],
-                               T.StructField("prediction", T.DoubleType())])
-    return run.filter("score_row").select(*keys, *ids, "features").mapInPandas(score, out_schema)
-
-
 def fit_predict(data: DataFrame, keys: list[str], ids: list[str], family: str,
-                local_limit: int = DEFAULT_LOCAL_LIMIT) -> DataFrame:
-    """Predictions for the score rows of every run, one model per run."""
+                shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """Predictions for the score rows of every run."""
     if family not in FAMILIES:
         raise ValueError(f"unknown model family {family!r}")
     if family in LINEAR:
         return _linear_fit(data, keys, ids, family)
-    sizes = data.filter("fit_row").groupBy(*keys).count().collect()
-    big = [tuple(r[k] for k in keys) for r in sizes if r["count"] > local_limit]
-    if not big:
-        return _grouped_fit(data, keys, ids, family)
-    big_df = data.sparkSession.createDataFrame(big, T.StructType([data.schema[k] for k in keys]))
-    small = data.join(F.broadcast(big_df), keys, "left_anti")
-    parts = [_grouped_fit(small, keys, ids, family)]
-    if family == "neural_net":
-        parts += [_federated_mlp_fit(data, keys, ids, key, local_limit) for key in big]
-    else:
-        parts += [_mllib_fit(data, keys, ids, family, key) for key in big]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _grouped_fit(data, keys, ids, family, shard_rows)

@@ -130,16 +130,13 @@ def test_forest_slices_are_repeatable(spark):
     assert one == two
 
 
-def test_oversized_runs_use_distributed_paths(spark):
-    df = _dataset(spark, n=150, runs=("a", "b"))
-    for family, params in (("random_forest", {"n_estimators": 30, "max_depth": 6}),
-                           ("neural_net", {"epochs": 400, "lr": 0.01})):
-        data = df.withColumn("model_params", F.lit(json.dumps(params)))
-        pred = fit_predict(data, KEYS, IDS, family, local_limit=50)
-        got, model, baseline = _errors(data, pred)
-        assert len(got) == data.filter("score_row").count()
-        assert np.isfinite(got["prediction"]).all()
-        assert model < baseline, (family, model, baseline)
+@pytest.mark.parametrize("family", ["random_forest", "gradient_boosting", "neural_net"])
+def test_large_runs_are_fitted_in_shards(spark, family):
+    df = _with_params(_dataset(spark, n=400, runs=("a", "b")), family)
+    got, model, baseline = _errors(df, fit_predict(df, KEYS, IDS, family, shard_rows=150))
+    assert len(got) == df.filter("score_row").count()
+    assert np.isfinite(got["prediction"]).all()
+    assert model < baseline, (model, baseline)
 
 
 def test_most_mispriced_ranks_scored_reports(spark, small_dir):
