@@ -191,12 +191,12 @@ def refresh_panel(stored_panel: DataFrame, stored_rejections: DataFrame | None,
                    weekly_bars.join(changed, "ticker", "left_semi"), universe_lists)
     rebuilt = asm.panel
     panel = stored_panel.join(changed, "ticker", "left_anti").unionByName(
-        rebuilt.select(*stored_panel.columns))
+        rebuilt).select(*stored_panel.columns)
     rejections = None
     if stored_rejections is not None:
         fresh = asm.rejections.join(changed, "ticker", "left_semi")
         rejections = stored_rejections.join(changed, "ticker", "left_anti").unionByName(
-            fresh.select(*stored_rejections.columns))
+            fresh).select(*stored_rejections.columns)
     return panel, rejections
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import functions as F
 
 from fairvalue.operators import bars as B
 from fairvalue.operators import statements as S
-from fairvalue.plans.assembly import Assembly
-from tests.conftest import assert_same
+from fairvalue.plans.assembly import Assembly, refresh_panel
+from tests.conftest import assert_same, rows_of
 
 
 def _asm(spark, root):
@@ -103,3 +103,16 @@ def test_company_with_a_missing_price_is_left_out(spark):
     coverage = spark.createDataFrame([(t, "ok") for t in "ABC"], "ticker string, status string")
     priced = spark.createDataFrame([("A", 1.0), ("A", None), ("B", 1.0)], "ticker string, price double")
     assert dict(ticker_status(latest, coverage, priced).collect()) == {"A": "bad_price", "B": "panel", "C": "price_count"}
+
+
+def test_refresh_updates_rejections_and_repeats_without_change(spark, small_dir):
+    """Companies whose statements all came late: rejected before, in the panel after."""
+    full = _asm(spark, small_dir)
+    late = full.panel.select("ticker").distinct().orderBy("ticker").limit(5)
+    old = Assembly(full.statement_lines.join(late, "ticker", "left_anti"), full.weekly_bars, full.universe_lists)
+    inputs = full.statement_lines, full.weekly_bars, full.universe_lists, late
+    panel, rejected = refresh_panel(old.panel, old.rejections, *inputs)
+    assert rows_of(panel) == rows_of(full.panel) != rows_of(old.panel)
+    assert rows_of(rejected) == rows_of(full.rejections) != rows_of(old.rejections)
+    again = refresh_panel(panel, rejected, *inputs)
+    assert rows_of(again[0]) == rows_of(panel) and rows_of(again[1]) == rows_of(rejected)
