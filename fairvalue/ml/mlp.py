@@ -2,10 +2,7 @@
 
 Weights start as in common deep-learning defaults (uniform in
 +-1/sqrt(fan_in)) from a fixed seed. :func:`adam_steps` runs a number of
-full passes over the rows it is given and returns the new state, so the same
-code trains one run's rows in a single task or, for oversized runs, takes
-local steps on every partition whose weights are then averaged by row count
-(federated averaging, McMahan et al. 2017).
+full passes over the rows it is given and returns the new state.
 """
 
 from __future__ import annotations

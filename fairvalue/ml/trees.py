@@ -1,8 +1,7 @@
 """Histogram regression trees, random forests and gradient boosting (NumPy).
 
-Used inside one grouped task per run for training sets under the size limit
-checked in :mod:`fairvalue.ml.fit` (larger runs go to MLlib's distributed
-estimators). Features are binned once per run into at most ``max_bins``
+Used inside the grouped tasks of :mod:`fairvalue.ml.fit`, each of which holds
+one shard of a run. Features are binned once into at most ``max_bins``
 quantile bins; each tree grows level by level from per-node gradient
 histograms built with one ``bincount`` over all features.
 """
