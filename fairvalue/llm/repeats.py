@@ -14,6 +14,8 @@ text. So the suffixes sorted are those that matter:
    quicksort. Suffixes equal in their first `length` bytes are repeated. A bucket is
    sorted in portions; rows with the same leading token are carried over from
    one portion to the next, so that they are compared across the boundary.
+   The suffixes of a token that leads too many contexts for one task are dealt out
+   one by one, by all of their first `length` bytes.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairvalue.llm.joins import join_groups
@@ -35,6 +37,8 @@ from fairvalue.sources.tables import read_table
 PLACE_BITS = 23
 #: Bytes of context that are sorted at once.
 PORTION_BYTES = 4 << 20
+#: Most different contexts of one leading token that are sorted in one task.
+TASK_CONTEXTS = 10_000
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -151,6 +155,28 @@ def _repeated_parts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
             + [pa.array(at[x] - offsets[of[first]]) for x in (first, last)], ["token", "context", "from", "to"])
 
 
+def _single_suffixes(pieces: DataFrame, length: int) -> DataFrame:
+    """Repeated parts of pieces whose leading token is too frequent for one task: token, context, from, to."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, offsets, data in text_chunks(batch.column(2)):
+                counts = np.diff(offsets) - length + 1
+                piece = np.repeat(np.arange(len(counts)), counts)
+                at = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
+                starts = offsets[piece] + at
+                of = pa.array(piece + row)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(of), batch.column(1).take(of), pa.array(at),
+                     pa.array(span_hashes(prefix_sums(data), starts, starts + length).view(np.int64))],
+                    ["token", "context", "at", "suffix"])
+
+    suffixes = pieces.select("token", "context", "bytes").mapInArrow(rows, "token long, context long, at long, suffix long")
+    often = suffixes.groupBy("suffix").agg(F.count("*").alias("n")).filter("n > 1").select("suffix")
+    in_order = Window.partitionBy("token", "context").orderBy("at")
+    return (join_groups(suffixes, often, ["suffix"]).withColumn("run", F.col("at") - F.row_number().over(in_order))
+            .groupBy("token", "context", "run").agg(F.min("at").alias("from"), F.max("at").alias("to")).drop("run"))
+
+
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Byte spans covered by strings of `length` bytes that start twice or more in `docs`.
 
@@ -161,15 +187,18 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     repeated = freeze(join_groups(anchors, tokens, ["token"]))
     contexts = freeze(repeated.groupBy("token", "context").agg(
         F.count("*").alias("n"), F.min(F.struct("row_key", "low", "high", "lead")).alias("place")))
-    rivals = contexts.groupBy("token").agg(F.count("*").alias("k")).filter("k > 1").select("token")
-    pieces = (contexts.join(rivals, "token").select("token", "context", "place.*")
+    rivals = freeze(contexts.groupBy("token").agg(F.count("*").alias("k")).filter("k > 1"))
+    pieces = (join_groups(contexts, rivals, ["token"]).select("token", "context", "k", "place.*")
               .join(docs.select("row_key", F.col("text").cast("binary").alias("bytes")).dropDuplicates(["row_key"]), "row_key")
-              .select("token", "context", F.expr(f"substring(bytes, cast(low + 1 as int), cast(high - low + {length} as int))")
+              .select("token", "context", "k", F.expr(f"substring(bytes, cast(low + 1 as int), cast(high - low + {length} as int))")
                       .alias("bytes"), "lead"))
     pieces = pieces.withColumn("leading", F.expr(f"substring(bytes, cast(lead + 1 as int), {length // 4})"))
-    parts = (pieces.repartitionByRange("leading").sortWithinPartitions("leading", "token")
+    parts = (pieces.filter(F.col("k") <= TASK_CONTEXTS).repartitionByRange("leading").sortWithinPartitions("leading", "token")
              .select("token", "context", "bytes")
              .mapInArrow(lambda rows: _repeated_parts(rows, length), "token long, context long, from long, to long"))
+    frequent = F.col("k") > TASK_CONTEXTS
+    if rivals.filter(frequent).limit(1).count():
+        parts = parts.union(_single_suffixes(freeze(pieces.filter(frequent)), length))
     whole = contexts.filter("n > 1").select("token", "context", F.lit(0).cast("long").alias("from"),
                                             (F.col("place.high") - F.col("place.low")).alias("to"))
     once = contexts.filter("n = 1").select("token", "context")

@@ -38,9 +38,10 @@ def made_up_rows(seed):
     return list(enumerate(rows))
 
 
-@pytest.mark.parametrize("portion, place_bits", [(4 << 20, 23), (2000, 9)])
-def test_removed_bytes_equal_those_of_a_plain_search(spark, monkeypatch, portion, place_bits):
+@pytest.mark.parametrize("portion, place_bits, contexts", [(4 << 20, 23, 10_000), (2000, 9, 10_000), (2000, 10, 4), (2000, 11, 1)])
+def test_removed_bytes_equal_those_of_a_plain_search(spark, monkeypatch, portion, place_bits, contexts):
     monkeypatch.setattr(repeats, "PORTION_BYTES", portion)
+    monkeypatch.setattr(repeats, "TASK_CONTEXTS", contexts)
     monkeypatch.setattr(repeats, "PLACE_BITS", place_bits)
     rows = made_up_rows(place_bits)
     docs = spark.createDataFrame([(a, b, "x") for a, b in rows], "doc_id long, text string, spans string")
