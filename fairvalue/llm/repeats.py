@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from fairvalue.llm.joins import join_groups
 from fairvalue.llm.texts import mix, prefix_sums, span_hashes, text_chunks
-from fairvalue.session import freeze
+from fairvalue.session import freeze, store
 from fairvalue.sources.tables import read_table
 
 #: Low bits of a hash that hold a place while the smallest is sought; longer texts are scanned in segments.
@@ -155,25 +155,44 @@ def _repeated_parts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
             + [pa.array(at[x] - offsets[of[first]]) for x in (first, last)], ["token", "context", "from", "to"])
 
 
+def _repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Keys that occur twice or more, stored so that Spark knows their size and may spare the rows a shuffle."""
+    return store(rows.groupBy(key).agg(F.count("*").alias("n")).filter("n > 1").select(key))
+
+
 def _single_suffixes(pieces: DataFrame, length: int) -> DataFrame:
-    """Repeated parts of pieces whose leading token is too frequent for one task: token, context, from, to."""
+    """Repeated parts of pieces whose leading token is too frequent for one task: token, context, from, to.
+
+    Neighbouring suffixes are taken together first. Only where the bytes that all
+    of them hold are repeated is each suffix looked at by itself.
+    """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, offsets, data in text_chunks(batch.column(2)):
+            first = batch.column(2).to_numpy()
+            for row, offsets, data in text_chunks(batch.column(3)):
                 counts = np.diff(offsets) - length + 1
                 piece = np.repeat(np.arange(len(counts)), counts)
                 at = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
                 starts = offsets[piece] + at
                 of = pa.array(piece + row)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(of), batch.column(1).take(of), pa.array(at),
+                    [batch.column(0).take(of), batch.column(1).take(of), pa.array(at + first[piece + row]),
                      pa.array(span_hashes(prefix_sums(data), starts, starts + length).view(np.int64))],
                     ["token", "context", "at", "suffix"])
 
-    suffixes = pieces.select("token", "context", "bytes").mapInArrow(rows, "token long, context long, at long, suffix long")
-    often = suffixes.groupBy("suffix").agg(F.count("*").alias("n")).filter("n > 1").select("suffix")
+    width = -(-(length - length // 4 + 1) // 4)
+    last = F.col("lead") - F.col("k") * width
+    runs = (pieces.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(3))))
+            .withColumn("core", F.xxhash64("k", F.substring("bytes", (last + 1).cast("int"), F.lit(length - width + 1))))
+            .withColumn("first", F.greatest(F.lit(0), last - width + 1))
+            .withColumn("last", F.least(F.octet_length("bytes") - length, last)).filter("first <= last")
+            .withColumn("bytes", F.substring("bytes", (F.col("first") + 1).cast("int"),
+                                             (F.col("last") - F.col("first") + length).cast("int"))))
+    suffixes = (join_groups(runs, _repeated_keys(runs, "core"), ["core"]).select("token", "context", "first", "bytes")
+                .mapInArrow(rows, "token long, context long, at long, suffix long"))
     in_order = Window.partitionBy("token", "context").orderBy("at")
-    return (join_groups(suffixes, often, ["suffix"]).withColumn("run", F.col("at") - F.row_number().over(in_order))
+    return (join_groups(suffixes, _repeated_keys(suffixes, "suffix"), ["suffix"])
+            .withColumn("run", F.col("at") - F.row_number().over(in_order))
             .groupBy("token", "context", "run").agg(F.min("at").alias("from"), F.max("at").alias("to")).drop("run"))
 
 
@@ -192,13 +211,13 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
               .join(docs.select("row_key", F.col("text").cast("binary").alias("bytes")).dropDuplicates(["row_key"]), "row_key")
               .select("token", "context", "k", F.expr(f"substring(bytes, cast(low + 1 as int), cast(high - low + {length} as int))")
                       .alias("bytes"), "lead"))
-    pieces = pieces.withColumn("leading", F.expr(f"substring(bytes, cast(lead + 1 as int), {length // 4})"))
+    pieces = store(pieces).withColumn("leading", F.expr(f"substring(bytes, cast(lead + 1 as int), {length // 4})"))
     parts = (pieces.filter(F.col("k") <= TASK_CONTEXTS).repartitionByRange("leading").sortWithinPartitions("leading", "token")
              .select("token", "context", "bytes")
              .mapInArrow(lambda rows: _repeated_parts(rows, length), "token long, context long, from long, to long"))
     frequent = F.col("k") > TASK_CONTEXTS
     if rivals.filter(frequent).limit(1).count():
-        parts = parts.union(_single_suffixes(freeze(pieces.filter(frequent)), length))
+        parts = parts.union(_single_suffixes(pieces.filter(frequent), length))
     whole = contexts.filter("n > 1").select("token", "context", F.lit(0).cast("long").alias("from"),
                                             (F.col("place.high") - F.col("place.low")).alias("to"))
     once = contexts.filter("n = 1").select("token", "context")
