@@ -215,8 +215,9 @@ def _backtest_configs(runs: Runs) -> DataFrame:
     return runs.configs.select("config_id", "price_discount", "allow_short")
 
 
-def backtests(spark: SparkSession, root: str, config_ids=None) -> tuple[DataFrame, DataFrame]:
-    """Latest and prior-year backtests from one fit per configuration.
+def backtests(spark: SparkSession, root: str, config_ids=None
+              ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Latest and prior-year backtests and held-out errors from one fit per configuration.
 
     The model is fitted on the latest-period training rows; it scores the
     entry rows of both periods (it has seen the prior-year exit prices, as
@@ -234,13 +235,14 @@ def backtests(spark: SparkSession, root: str, config_ids=None) -> tuple[DataFram
                                    ).distinct().withColumn("score_row", F.lit(True))
     data = latest.join(wanted, [*RUN, *ROW], "left").select(
         "*", (F.col("split") == "train").alias("fit_row")).withColumn(
-        "score_row", F.coalesce("score_row", F.lit(False)))
+        "score_row", F.coalesce("score_row", F.col("split") == "test"))
     # A prior-year entry is an older training row of a company with at least
     # three surviving reports, so it is part of the latest split as well.
     pred = freeze(runs.fit(data))
     info = _backtest_configs(runs)
     return (_backtest_totals(latest_entries, pred, info),
-            _backtest_totals(prior_entries, pred, info))
+            _backtest_totals(prior_entries, pred, info),
+            evaluate_runs(runs, data, pred))
 
 
 def backtest_strategy(spark: SparkSession, root: str, config_ids=None,
