@@ -1,21 +1,22 @@
 """Extract the main text of web pages with wrappers inferred for each host.
 
-Pages of a host share a template. A wrapper is a union-free expression over their
-tags and texts: it starts as one page and is aligned with further pages of the
-host, one after the other. Texts that differ become slots, stretches that only
-some pages have become optional, and stretches that follow each other with the same tags
-become one repeated group. Texts that stay literal belong to the template.
-
-A page's main text is what lies in its article element, or in the whole body if it
-has none, without elements whose tag or class names another role, and, outside of
-articles, without template texts and repeated groups of nothing but links.
+Pages of a host share a template. A wrapper tells for every place, which is the tags
+around a text and the labels of the innermost one, what pages have there: texts that
+differ from page to page fill slots, and a text that at least half of the pages with
+this place share is a literal of the template. Texts are counted over all different
+pages of a host, whole pages at a time, so hosts of any size and several layouts
+are learned alike and no task holds a host.
+
+A page's main text is what is no literal and, outside of articles, no group of
+nothing but links. Of that, elements whose tag or class names another role are left
+out, and what lies in an article element is preferred where there is any.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from difflib import SequenceMatcher
+from hashlib import blake2b
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 
 from fairvalue.sources.tables import read_table
 
-#: Different pages of a host that its wrapper is inferred from, and the most tokens aligned of each.
-SAMPLE_PAGES, ALIGNED_TOKENS = 8, 2000
+#: Different pages that a text must be on to be a literal; fewer do not tell a template from a copy.
+LEAST_PAGES = 3
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(script|style|template|noscript|textarea|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -49,6 +50,7 @@ class Block(NamedTuple):
 
     text: str
     path: str  # tags around it
+    labels: str  # words in class, id or role of the innermost block tag
     in_article: bool
     is_other: bool
     is_link: bool
@@ -56,16 +58,17 @@ class Block(NamedTuple):
 
 def blocks(page: str) -> list[Block]:
     out: list[Block] = []
-    stack: list[tuple[str, bool, bool]] = []  # tag, in an article, in an element of another role
+    stack: list[tuple[str, bool, bool, str]] = []  # tag, in an article, in an element of another role, labels
     parts: list[str] = []
     linked = True
 
     def close() -> None:
         nonlocal linked
         if text := " ".join(html.unescape("".join(parts)).split()):
-            _, in_article, is_other = stack[-1] if stack else ("", False, False)
+            _, in_article, is_other, _ = stack[-1] if stack else ("", False, False, "")
             path = "/".join(tag for tag, *_ in stack if tag not in INLINE)
-            out.append(Block(text, path, in_article, is_other, linked))
+            labels = next((x for tag, *_, x in reversed(stack) if tag not in INLINE), "")
+            out.append(Block(text, path, labels, in_article, is_other, linked))
         parts.clear()
         linked = True
 
@@ -75,7 +78,7 @@ def blocks(page: str) -> list[Block]:
             linked = linked and (not text.strip() or any(tag == "a" for tag, *_ in stack[-4:]))
         elif (tag := token["tag"]) is not None:
             tag = tag.lower()
-            _, in_article, is_other = stack[-1] if stack else ("", False, False)
+            _, in_article, is_other, _ = stack[-1] if stack else ("", False, False, "")
             words = set() if token["end"] else {w for m in LABELS.finditer(token["attributes"])
                                                 for w in LABEL_WORD.findall((m[1] or m[2] or m[3] or "").lower())}
             role = tag in OTHER_TAGS or tag == "header" and not in_article or tag not in ("html", "body") and words & OTHER_WORDS
@@ -88,8 +91,8 @@ def blocks(page: str) -> list[Block]:
                 if tag in ("p", "li") and stack and any(t == tag for t, *_ in stack[-3:]) and not role:
                     while stack.pop()[0] != tag:  # these end where the next one begins
                         pass
-                    _, in_article, is_other = stack[-1] if stack else ("", False, False)
-                stack.append((tag, in_article or tag in ARTICLE, bool(is_other or role)))
+                    _, in_article, is_other, _ = stack[-1] if stack else ("", False, False, "")
+                stack.append((tag, in_article or tag in ARTICLE, bool(is_other or role), " ".join(sorted(words))))
             elif any(t == tag for t, *_ in stack):
                 if tag in INLINE and len(stack[-1]) and stack[-1][2]:
                     close()
@@ -99,52 +102,48 @@ def blocks(page: str) -> list[Block]:
     return out
 
 
-SLOT = "\0"
+def digest(*parts: str) -> int:
+    return int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
-def fold(items: list[tuple[str, str]]) -> list[tuple[str, str]]:
-    """Turn blocks that follow each other with the same tags into one repeated group with a slot."""
-    out: list[tuple[str, str]] = []
-    for path, text in items:
-        if out and out[-1][0].rstrip("+") == path:
-            out[-1] = (path + "+", SLOT)
-        else:
-            out.append((path, text))
-    return out
-
+def literal_key(block: Block) -> int:
+    return digest(block.path, block.labels, block.text)
 
-def align(wrapper: list[tuple[str, str]], page: list[tuple[str, str]]) -> list[tuple[str, str]]:
-    """Generalise the wrapper so that it also covers the page. A path ending in ? is optional, in + repeated."""
-    bare = [[path.rstrip("+?") for path, _ in items] for items in (wrapper, page)]
-    out: list[tuple[str, str]] = []
-    for kind, a, b, c, d in SequenceMatcher(None, *bare, autojunk=False).get_opcodes():
-        if kind == "equal":
-            for (path, text), (other, found) in zip(wrapper[a:b], page[c:d]):
-                out.append((max(path, other, key=len), text if text == found else SLOT))
-        else:
-            out += [(path.rstrip("?") + "?", text) for path, text in wrapper[a:b] + page[c:d]]
-    return out
 
+def extract(page: str | None, template: set[int]) -> str:
+    """Main text of a page, given the keys of its host's literals."""
+    found = blocks(page or "")
+    own = [literal_key(b) not in template for b in found] if template else [True] * len(found)
+    if any(b.in_article and not b.is_other and free for b, free in zip(found, own)):
+        return "\n".join(b.text for b, free in zip(found, own) if b.in_article and not b.is_other and free)
+    same = [False, *(a.path == b.path and a.is_link and b.is_link for a, b in zip(found, found[1:])), False]
+    return "\n".join(b.text for b, free, before, after in zip(found, own, same, same[1:])
+                     if free and not (b.is_other or before or after))
 
-def template_texts(pages: list[str]) -> list[str]:
-    """Texts that stay literal in the wrapper of these pages, outside of articles; none from fewer than three pages."""
-    found = [[(b.path, b.text) for b in blocks(page) if not b.in_article][:ALIGNED_TOKENS] for page in pages]
-    streams = [fold(x) for k, x in enumerate(found) if x not in found[:k]]  # copies would make all texts literal
-    if len(streams) < 3:
-        return []
-    wrapper = streams[0]
-    for stream in streams[1:]:
-        wrapper = align(wrapper, stream)
-    return sorted({text for path, text in wrapper if text != SLOT and not path.endswith("?")})
 
+def host_templates(rows: DataFrame) -> DataFrame:
+    """host and template, the keys of its literals, from the columns host and html; hosts without literals do not occur."""
+    def places(batches):
+        for batch in batches:
+            keys, found = [], []
+            for page in batch.column(1):
+                stream = blocks(page.as_py())
+                pairs = {(digest(b.path, b.labels), literal_key(b)) for b in stream}
+                keys.append(digest(*(x for b in stream for x in (b.path, b.text))))
+                found.append([{"place": place, "text": text} for place, text in pairs]
+                             + [{"place": place, "text": None} for place in {place for place, _ in pairs}])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(keys, pa.int64()),
+                 pa.array(found, pa.list_(pa.struct([("place", pa.int64()), ("text", pa.int64())])))], ["host", "page", "found"])
 
-def extract(page: str | None, template: set[str]) -> str:
-    found = blocks(page or "")
-    if any(b.in_article and not b.is_other for b in found):
-        return "\n".join(b.text for b in found if b.in_article and not b.is_other)
-    same = [False, *(a.path == b.path and a.is_link and b.is_link for a, b in zip(found, found[1:])), False]
-    return "\n".join(b.text for b, before, after in zip(found, same, same[1:])
-                     if not (b.is_other or b.text in template or before or after))
+    pages = (rows.filter("html is not null").select("host", "html")
+             .mapInArrow(places, "host string, page long, found array<struct<place: long, text: long>>"))
+    # Copies would make all of their texts literal. A null text counts the pages that have the place.
+    counts = (pages.dropDuplicates(["host", "page"]).select("host", F.inline("found"))
+              .groupBy("host", "place", "text").agg(F.count("*").alias("n")).filter(F.col("n") >= LEAST_PAGES))
+    all_pages = F.max(F.when(F.col("text").isNull(), F.col("n"))).over(Window.partitionBy("host", "place"))
+    return (counts.withColumn("pages", all_pages).filter("text is not null and 2 * n >= pages")
+            .groupBy("host").agg(F.collect_list("text").alias("template")))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -157,14 +156,6 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", "html", host.alias("host"))
-    place = Window.partitionBy("host").orderBy(F.xxhash64("html"), "page_id")
-    sample = (rows.filter("html is not null").withColumn("place", F.row_number().over(place))
-              .filter(F.col("place") <= SAMPLE_PAGES).select("host", "place", "html"))
-
-    def infer(key, table):
-        texts = [r["html"] for r in sorted(table.to_pylist(), key=lambda r: r["place"])]
-        return pa.table({"host": [key[0].as_py()], "template": pa.array([template_texts(texts)], pa.list_(pa.string()))})
-
     def apply(batches):
         for batch in batches:
             texts = [extract(page.as_py(), set(known.as_py() or ())) for page, known in zip(batch.column(2), batch.column(3))]
@@ -172,9 +163,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 ["page_id", "url", "text", "n_chars"])
 
-    wrappers = sample.groupBy("host").applyInArrow(infer, "host string, template array<string>")
     kind = pages.schema["page_id"].dataType.simpleString()
-    return (rows.join(wrappers, "host", "left").select("page_id", "url", "html", "template")
+    return (rows.join(host_templates(rows), "host", "left").select("page_id", "url", "html", "template")
             .mapInArrow(apply, f"page_id {kind}, url string, text string, n_chars long"))
 
 

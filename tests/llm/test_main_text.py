@@ -1,4 +1,4 @@
-from fairvalue.llm.main_text import SLOT, align, fold, main_texts, template_texts
+from fairvalue.llm.main_text import main_texts
 
 # Pages made up for the tests.
 ARTICLE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
@@ -35,9 +35,19 @@ def test_template_of_a_host_is_left_out(spark):
         assert [x for x in texts[k] if x != "Special offer"] == [f"Story {k} begins.", f"It goes on {k * 7}."]
 
 
-def test_alignment_makes_slots_groups_and_options():
-    one = fold([("h1", "A"), ("p", "x"), ("p", "y"), ("pre", "end")])
-    assert one == [("h1", "A"), ("p+", SLOT), ("pre", "end")]
-    two = fold([("h1", "B"), ("div", "note"), ("p", "x"), ("pre", "end")])
-    assert align(one, two) == [("h1", SLOT), ("div?", "note"), ("p+", SLOT), ("pre", "end")]
-    assert template_texts([plain_page(1)] * 5) == []
+def texts_of(spark, pages):
+    rows = [(k, f"http://site.example/{k}", page) for k, page in enumerate(pages)]
+    got = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text.split("\n") for r in sorted(got)]
+
+
+def test_template_lines_in_articles_are_left_out(spark):
+    pages = [f"""<article><h1>Title {k}</h1><div class="toolbar">Print this</div><p>Story {k}.</p><p>More {k}.</p>
+    <div id="disqus_thread">Join in</div></article>""" for k in range(5)]
+    assert texts_of(spark, pages) == [[f"Title {k}", f"Story {k}.", f"More {k}."] for k in range(5)]
+
+
+def test_slots_and_copies_stay(spark):
+    assert texts_of(spark, ["<h1>A</h1><p>x</p><p>y</p>"] * 5) == [["A", "x", "y"]] * 5
+    pages = [f"<h1>{'AB'[k % 2]}{k}</h1>{'<div>note</div>' * (k == 1)}<p>{k}</p><pre>end</pre>" for k in range(4)]
+    assert texts_of(spark, pages) == [["A0", "0"], ["B1", "note", "1"], ["A2", "2"], ["B3", "3"]]
