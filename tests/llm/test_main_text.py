@@ -47,6 +47,14 @@ def test_template_lines_in_articles_are_left_out(spark):
     assert texts_of(spark, pages) == [[f"Title {k}", f"Story {k}.", f"More {k}."] for k in range(5)]
 
 
+def test_templates_of_two_layouts_and_late_literals_are_learned(spark):
+    pages = [f"<div>Story {k}</div>" + "".join(f"<p>{k} {i}</p>" for i in range(2500)) + "<pre>Imprint</pre>" for k in range(4)]
+    pages += [f"<table><tr><td>Shop</td></tr></table><h2>Item {k}</h2><pre>Terms</pre>" for k in range(4)]
+    got = texts_of(spark, pages + [pages[0]] * 20)
+    assert all(len(x) == 2501 and x[0] == f"Story {k}" for k, x in enumerate(got[:4]))
+    assert got[4:8] == [[f"Item {k}"] for k in range(4)] and got[8:] == [got[0]] * 20
+
+
 def test_slots_and_copies_stay(spark):
     assert texts_of(spark, ["<h1>A</h1><p>x</p><p>y</p>"] * 5) == [["A", "x", "y"]] * 5
     pages = [f"<h1>{'AB'[k % 2]}{k}</h1>{'<div>note</div>' * (k == 1)}<p>{k}</p><pre>end</pre>" for k in range(4)]
