@@ -1,7 +1,8 @@
 """Remove sentences and lines that documents repeat, but for their first occurrence.
 
 A unit is a line, cut further where a sentence ends, so that a passage is also
-found where its lines run on into other text. Units are equal if their words are,
+found where its lines run on into other text. Whole lines count whatever their length;
+a sentence within a line needs some, as short ones belong to their context. Units are equal if their words are,
 with A-Z in lower case and whatever the white space between. Digests are counted over the
 whole corpus; only those of repeated units go on to the ranking.
 """
@@ -23,21 +24,26 @@ from fairvalue.sources.tables import read_table
 
 IS_WORD = np.ones(256, bool)
 IS_WORD[list(SPACES)] = False
+#: Characters, without white space, from which a sentence of fewer words counts as well.
+LEAST_CHARACTERS = 20
 
 
 def unit_rows(column, least_words: int):
-    """Text number, digest, first and last byte of all units with enough words."""
+    """Text number, digest, first and last byte of all whole lines, and of sentences within lines that are long enough."""
     for row, offsets, data in text_chunks(column):
         starts, ends, hashes, first = words(data, offsets, IS_WORD)
         if not len(starts):
             continue
         lines = np.cumsum(data == 10)
-        last = np.isin(data[ends - 1], list(b".!?"))
-        last[:-1] |= lines[starts[1:]] > lines[starts[:-1]]
-        last[first[1:][first[1:] > 0] - 1] = True
-        stop = np.flatnonzero(last) + 1
+        ends_line = np.zeros(len(starts), bool)
+        ends_line[:-1] = lines[starts[1:]] > lines[starts[:-1]]
+        ends_line[first[1:][first[1:] > 0] - 1] = True
+        stop = np.flatnonzero(ends_line | np.isin(data[ends - 1], list(b".!?"))) + 1
         begin = np.concatenate(([0], stop[:-1]))
-        begin, stop = begin[stop - begin >= least_words], stop[stop - begin >= least_words]
+        characters = np.concatenate(([0], np.cumsum(IS_WORD[data] & ((data & 0xC0) != 0x80))))
+        counts = ((ends_line[begin - 1] | (begin == 0)) & ends_line[stop - 1] | (stop - begin >= least_words)
+                  | (characters[ends[stop - 1]] - characters[starts[begin]] >= LEAST_CHARACTERS))
+        begin, stop = begin[counts], stop[counts]
         up, down = powers(len(hashes) + 1)
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * up[:-1])))
         digest = mix((sums[stop] - sums[begin]) * down[begin] + (stop - begin).astype(np.uint64))
@@ -46,7 +52,7 @@ def unit_rows(column, least_words: int):
 
 
 def remove_repeated_units(docs: DataFrame, least_words: int = 5) -> DataFrame:
-    """Keep each unit of `least_words` words or more only where it comes first.
+    """Keep each line, and each sentence of `least_words` words or LEAST_CHARACTERS characters, only where it comes first.
 
     First means the smallest doc_id, then the smallest place in the text. Returns
     a row per input row: doc_id, n_removed (units), removed (start and end in
