@@ -4,8 +4,12 @@ A bounded sample gives the centroids. Every vector goes to the list of its neare
 centroid and, near a boundary, to up to three more. Lists are cut into parts of
 about equal size, so a crowded region is many tasks instead of one. A query walks
 a graph over the centroids to the lists around it, drops those that are much
-farther than the nearest, and is compared with every vector in the rest. Only the
-centroids and their graph, whose size is a parameter, are held by each task.
+farther than the nearest, unless the rest may hold too few vectors, and is compared
+with every vector in what is left. Only the centroids and their graph, whose size is
+a parameter, are held by each task.
+
+Lists are chosen by distance, after one more component has given all vectors the
+same length: the nearest vectors are then those with the largest inner products.
 """
 
 from __future__ import annotations
@@ -40,11 +44,18 @@ def fit_centroids(sample: np.ndarray, count: int, rounds: int = 10) -> np.ndarra
 
 
 class CentroidGraph:
-    """Centroids linked to their nearest ones, searched best first."""
+    """Centroids linked to their nearest ones, and these back to them, searched best first."""
 
     def __init__(self, centroids: np.ndarray, degree: int = 16):
         self.centroids = centroids
-        self.links = np.argsort(squared_distances(centroids, centroids), axis=1)[:, 1:degree + 1]
+        near = np.argsort(squared_distances(centroids, centroids), axis=1)[:, 1:degree + 1]
+        linked = np.zeros((len(centroids), len(centroids)), bool)
+        linked[np.arange(len(centroids))[:, None], near] = True
+        linked |= linked.T  # else no link leads to remote ones
+        most = linked.sum(1).max()
+        own = np.arange(len(centroids))[:, None]
+        order = np.argsort(~linked, axis=1, kind="stable")[:, :most]
+        self.links = np.where(np.take_along_axis(linked, order, axis=1), order, own)
 
     def search(self, vectors: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """Up to `beam` centroids close to each vector, nearest first, with squared distances (else infinite)."""
@@ -81,6 +92,12 @@ def _matrix(column) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
 
 
+def of_one_length(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """Vectors divided by the longest length, with a component that fills each up to length 1."""
+    vectors = vectors / longest
+    return np.column_stack([vectors, np.sqrt((1 - (vectors**2).sum(1)).clip(0))])
+
+
 def _compare(left: pa.Table, right: pa.Table, count: int) -> pa.Table:
     """The nearest `count` vectors of one part for each query, all ties at the end included."""
     out: list[list[np.ndarray]] = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]]
@@ -122,7 +139,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, count: int = 20, lists: int
 
     is_query: a condition on vec_id. A vector joins up to `replicas` lists whose
     squared distance is at most `boundary` times the least; a query searches up to
-    `beam` lists within `pruning` times the least. Returns query_id, rank (from
+    `beam` lists within `pruning` times the least, and more where these could hold
+    fewer than `count` others: only if there are fewer in all, a query gets fewer. Returns query_id, rank (from
     1), vec_id, score (in double precision); ties go to the smaller vec_id, and a
     vector is never its own neighbour. An id that repeats counts once.
     """
@@ -131,33 +149,48 @@ def nearest_neighbours(vectors: DataFrame, is_query, count: int = 20, lists: int
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toArrow()
     if not len(sample):
         return rows.sparkSession.createDataFrame([], schema)
-    sample = _matrix(sample.column(0))
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    longest = rows.agg(F.max(length)).first()[0]
+    sample = of_one_length(_matrix(sample.column(0)), longest)
     graph = rows.sparkSession.sparkContext.broadcast(
         CentroidGraph(fit_centroids(sample, max(1, min(lists, len(sample) // 50)))))
 
-    def routed(queries: bool):
+    def routed(choose):
         def rows_of_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for whole in batches:
                 for begin in range(0, len(whole), 1000):
                     batch = whole.slice(begin, 1000)
-                    points = _matrix(batch.column(1))
-                    if queries:
-                        near, gaps = graph.value.search(points, beam)
-                        taken = np.isfinite(gaps) & (gaps <= pruning * gaps[:, :1] + 1)
-                    else:
-                        gaps = squared_distances(points, graph.value.centroids)
-                        near = np.argsort(gaps, axis=1)[:, :replicas]
-                        gaps = np.take_along_axis(gaps, near, axis=1)
-                        taken = gaps <= boundary * gaps[:, :1]
-                    row, place = np.nonzero(taken)
+                    row, near = choose(_matrix(batch.column(1)))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(near[row, place]), *(c.take(pa.array(row)) for c in batch.columns)],
-                        ["list", "vec_id", "vector"])
+                        [pa.array(near), *(c.take(pa.array(row)) for c in batch.columns)], ["list", "vec_id", "vector"])
         return rows_of_lists
 
+    def lists_of_vectors(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        gaps = squared_distances(of_one_length(points, longest), graph.value.centroids)
+        near = np.argsort(gaps, axis=1)[:, :replicas]
+        gaps = np.take_along_axis(gaps, near, axis=1)
+        row, place = np.nonzero(gaps <= boundary * gaps[:, :1])
+        return row, near[row, place]
+
     layout = "list long, vec_id long, vector array<double>"
-    entries = rows.mapInArrow(routed(False), layout)
-    queries = rows.filter(is_query).mapInArrow(routed(True), layout)
+    entries = rows.mapInArrow(routed(lists_of_vectors), layout)
+    held = {r["list"]: r["n"] for r in entries.groupBy("list").agg(F.count("*").alias("n")).collect()}
+    sizes = np.array([held.get(k, 0) for k in range(len(graph.value.centroids))])
+    # A vector is in `replicas` lists at most, so this many entries are `count` vectors besides the query.
+    enough = replicas * (count + 1)
+
+    def lists_of_queries(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        points = np.column_stack([points / np.sqrt((points**2).sum(1))[:, None], np.zeros(len(points))])
+        near, gaps = graph.value.search(points, beam)
+        usable = np.isfinite(gaps)
+        before = np.cumsum(sizes[near] * usable, axis=1) - sizes[near] * usable
+        row, place = np.nonzero(usable & ((gaps <= pruning * gaps[:, :1] + 1) | (before < enough)))
+        few = (sizes[near] * usable).sum(1) < enough
+        every, rest = np.flatnonzero(few), ~few[row]
+        return (np.concatenate([row[rest], np.repeat(every, len(sizes))]),
+                np.concatenate([near[row, place][rest], np.tile(np.arange(len(sizes)), len(every))]))
+
+    queries = rows.filter(is_query).mapInArrow(routed(lists_of_queries), layout)
     parts = entries.groupBy("list").agg(F.ceil(F.count("*") / PART).alias("parts"))
     blocks = queries.groupBy("list").agg(F.ceil(F.count("*") / PART).alias("blocks"))
     layout_of_lists = freeze(parts.join(blocks, "list"))

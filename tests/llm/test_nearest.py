@@ -37,6 +37,21 @@ def test_odd_vectors_ties_and_few_candidates(spark, monkeypatch, part):
     assert nearest.nearest_neighbours(table.limit(0), "vec_id = 0").count() == 0
 
 
+def test_remote_queries_and_vectors_of_all_lengths(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(4000, 8)) * 0.1 + np.eye(8)[0]
+    vectors[:2] = rng.normal(size=(2, 8)) * 0.001 - np.eye(8)[0]  # far from all others
+    vectors[2000:] = rng.normal(size=(2000, 8)) * rng.lognormal(0, 1, 2000)[:, None]
+    for few, rows in ((True, vectors[:2000]), (False, vectors)):
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+        wanted = exact(np.arange(len(rows)), rows, np.arange(0, len(rows), 20), 20)
+        found = {q: [] for q in wanted}
+        for row in nearest.nearest_neighbours(table, "vec_id % 20 = 0").collect():
+            found[row.query_id].append(row.vec_id)
+        assert all(len(x) == 20 for x in found.values())
+        assert few or np.mean([len(set(found[q]) & set(wanted[q])) / 20 for q in wanted]) >= 0.9
+
+
 def test_graph_search_visits_the_nearest_centroids():
     points = np.random.default_rng(2).normal(size=(64, 8))
     graph = nearest.CentroidGraph(points)
