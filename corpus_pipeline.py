@@ -28,10 +28,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80 % of its five-word sequences."""
-    groups = jaccard_join.jaccard_groups(docs)
-    firsts = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep the document with the smallest id of each group that shares 80 % of its five-word sequences.
+
+    Ids may repeat with other texts or be null; null comes last.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("doc_id", "text").alias("row_key"))
+    rows = docs.select(key.alias("key"), "text", F.struct(*docs.columns).alias("row"))
+    groups = jaccard_join.jaccard_groups(rows, id_column="key")
+    firsts = groups.filter("key = component_id").select(F.col("key.row_key").alias("row_key")).distinct()
+    return (rows.select(F.col("key.row_key").alias("row_key"), "row").join(firsts, "row_key", "left_semi")
+            .dropDuplicates(["row_key"]).select("row.*"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -112,8 +112,8 @@ def _set_rows(batches, width: int):
         sizes = np.array([len(x) for x in sets], np.int64)
         keys = np.array([mix(mix(x).sum(keepdims=True) + np.uint64(len(x)))[0] if len(x) else 0 for x in sets],
                         np.uint64)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(keys.view(np.int64))],
-                                         ["id", "n_shingles", "set_key"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(sizes), pa.array(keys.view(np.int64))],
+                                         ["id", "row_key", "n_shingles", "set_key"])
 
 
 def _signature_rows(batches, width: int, percent: int, remembered: int = 1 << 20):
@@ -220,18 +220,19 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_column
     """
     ids, texts = F.col(id_column).alias("id"), F.col(text_column).alias("text")
     kind = docs.schema[id_column].dataType.simpleString()
-    sets = freeze(docs.select(ids, texts).mapInArrow(
-        partial(_set_rows, width=width), f"id {kind}, n_shingles long, set_key long"))
+    row_key = F.xxhash64(id_column, text_column).alias("row_key")  # ids may repeat with other texts, or be null
+    sets = freeze(docs.select(ids, texts, row_key).mapInArrow(
+        partial(_set_rows, width=width), f"id {kind}, row_key long, n_shingles long, set_key long"))
     signatures = docs.select(texts).mapInArrow(
         partial(_signature_rows, width=width, percent=percent), "signature long, set_key long")
     shared = (signatures.withColumn("b", F.min("set_key").over(Window.partitionBy("signature")))
               .filter("set_key != b").select(F.col("set_key").alias("a"), "b"))
     candidates = components(shared)
 
-    firsts = sets.filter("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("id"))
-    lengths = docs.select(ids, texts, F.octet_length(text_column).alias("bytes"))
+    firsts = sets.filter("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("id"), F.min("row_key").alias("row_key"))
+    lengths = docs.select(row_key, texts, F.octet_length(text_column).alias("bytes"))
     held = (firsts.join(candidates, firsts.set_key == candidates.node)
-            .select("id", "set_key", "component").join(lengths, "id"))
+            .select("row_key", "set_key", "component").join(lengths, "row_key"))
     sizes = (held.groupBy("component").agg(F.sum("bytes").alias("bytes"))
              .select("component", F.ceil(F.col("bytes") / BLOCK_BYTES).cast("int").alias("blocks")))
     large = freeze(sizes.filter("blocks > 1"))

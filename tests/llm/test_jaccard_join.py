@@ -64,6 +64,12 @@ def test_empty_table_and_repeated_rows(spark):
     assert sorted(map(tuple, jaccard_join.jaccard_groups(twice).collect())) == [(1, 2, 1), (2, 0, 2), (3, 2, 1), (3, 2, 1)]
 
 
+def test_repeated_ids_with_other_texts_keep_their_links(spark):
+    rows = [(i // 3, text) for i, text in made_up_rows(7)]
+    got = jaccard_join.jaccard_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90)
+    assert sorted(map(tuple, got.collect())) == brute_force(rows, 3, 90)
+
+
 def test_components_of_a_long_path(spark):
     steps = np.random.default_rng(1).permutation(40)
     edges = spark.createDataFrame([(int(a), int(b)) for a, b in zip(steps, steps[1:])] + [(50, 51)], "a long, b long")

@@ -19,3 +19,11 @@ def test_all_stages_on_the_documents(spark):
     assert docs.count() == docs.select("doc_id").distinct().count()
     packed = pipeline.STAGES[-1][1](spark, docs, root)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_one_of_near_duplicates_stays_whatever_the_ids(spark):
+    base = " ".join(f"word{i}" for i in range(80))
+    rows = [(1, base), (2, base + " more"), (2, "a text of its own under a known id"), (None, "a text without an id of its own"),
+            (None, base + " end"), (None, "another text that no one else has")]
+    kept = pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {tuple(r) for r in kept.collect()} == {rows[k] for k in (0, 2, 3, 5)} and kept.count() == 4
