@@ -22,8 +22,6 @@ from fairvalue.llm.texts import text_chunks
 from fairvalue.sources.tables import read_table
 
 ORDER, BITS = 4, 6
-#: Labelled texts from which the usual cross-entropy of each language is taken.
-CALIBRATION_ROWS = 4_000
 
 
 @cache
@@ -118,7 +116,7 @@ class LanguageModels:
         codes, n = counts.column("code").to_numpy(), counts.column("n").to_numpy()
         self.names = sorted(set(langs))
         self.models = [CharacterModel(codes[langs == name], n[langs == name]) for name in self.names]
-        self.limits = np.full(len(self.names), np.inf)
+        self.limits = np.full(len(self.names), BITS * np.log(2))  # pure chance
 
     def score(self, column) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For runs of texts: first row, cross-entropies by text and language, letters of each text."""
@@ -132,27 +130,42 @@ class LanguageModels:
                                  for model in self.models], axis=1), letters
             slots[known] = 0
 
-    def calibrate(self, texts, labels) -> None:
-        """Reject what lies far above the usual range of a language.
+    def calibrate(self, usual: dict[str, tuple[float, float]]) -> None:
+        """Reject what lies far above the usual range of a language, given its median and 99th percentile.
 
         The limit is never less than halfway from the median to pure chance, which
         allows for short texts and for languages with few labelled texts.
         """
-        found = [(row + np.arange(len(letters)), entropies, letters) for row, entropies, letters in self.score(texts)]
         for k, name in enumerate(self.names):
-            own = np.concatenate([e[(n > 0) & (labels[rows] == name), k] for rows, e, n in found] or [[]])
-            if len(own):
-                usual, high = np.quantile(own, [0.5, 0.99])
-                self.limits[k] = max(usual + 3 * (high - usual), (usual + BITS * np.log(2)) / 2)
+            if name in usual:
+                median, high = usual[name]
+                self.limits[k] = max(median + 3 * (high - median), (median + BITS * np.log(2)) / 2)
+
+
+def usual_entropies(labelled: DataFrame, models: LanguageModels) -> dict[str, tuple[float, float]]:
+    """Median and 99th percentile, over all labelled texts of each language, of the cross-entropy under its own model."""
+    shared = labelled.sparkSession.sparkContext.broadcast(models)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = {name: k for k, name in enumerate(shared.value.names)}
+        for batch in batches:
+            own = np.array([number.get(x, -1) for x in batch.column(0).to_pylist()])
+            for row, entropies, letters in shared.value.score(batch.column(1)):
+                some = np.flatnonzero((letters > 0) & (own[row:row + len(letters)] >= 0))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(row + some)), pa.array(entropies[some, own[row + some]])], ["lang", "entropy"])
+
+    found = (labelled.filter("lang is not null and text is not null").select("lang", "text")
+             .mapInArrow(rows, "lang string, entropy double").groupBy("lang")
+             .agg(F.percentile_approx("entropy", [0.5, 0.99]).alias("usual")))
+    return {r.lang: tuple(r.usual) for r in found.collect()}
 
 
 def train(labelled: DataFrame) -> LanguageModels:
     """Models from the columns text and lang; rows without either are left out."""
     models = LanguageModels(count_sequences(labelled).toArrow())
     if models.names:
-        sample = (labelled.filter("lang is not null and text is not null")
-                  .orderBy(F.xxhash64("text")).select("text", "lang").limit(CALIBRATION_ROWS).toArrow())
-        models.calibrate(sample.column("text").combine_chunks(), np.array(sample.column("lang").to_pylist(), object))
+        models.calibrate(usual_entropies(labelled, models))
     return models
 
 

@@ -30,6 +30,13 @@ def test_odd_texts_and_rejection(spark):
     assert identify(docs.limit(0), models).count() == 0
 
 
+def test_rare_languages_have_limits_too(spark):
+    english = [f"The quick brown fox number {'x' * (k % 7)} jumps over the lazy dog and runs" for k in range(7)] * 1000
+    rows = [(t, "en") for t in english] + [("Szybki brązowy lis przeskakuje nad leniwym psem", "pl")]
+    models = train(spark.createDataFrame(rows, "text string, lang string"))
+    assert models.names == ["en", "pl"] and (models.limits < 6 * np.log(2)).all()
+
+
 @pytest.mark.parametrize("context", [0, (1 << 12) + 5, 3 << 12])
 def test_probabilities_sum_to_one(context):
     rng = np.random.default_rng(1)
