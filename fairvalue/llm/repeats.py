@@ -256,25 +256,25 @@ def report_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     A byte goes if any string of `length` bytes that covers it also starts
     elsewhere, in another document or the same one; all occurrences go. One row
     per input row: doc_id, n_bytes, n_removed, n_spans (maximal removed runs),
-    kept_sha256 (of the remaining bytes). Null counts as empty. Rows that occur
-    twice repeat each other.
+    kept_sha256 (of the remaining bytes), text (what they spell, without characters that
+    lost some of their bytes). Null counts as empty. Rows that occur twice repeat each other.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[list] = [[], [], [], []]
+            out: list[list] = [[], [], [], [], []]
             for text, found in zip(batch.column(1), batch.column(2)):
                 data, spans = (text.as_py() or "").encode(), merge_spans(found.as_py() or [])
                 kept = without(data, spans)
                 for column, value in zip(out, (len(data), len(data) - len(kept), len(spans),
-                                               hashlib.sha256(kept).hexdigest())):
+                                               hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore"))):
                     column.append(value)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(x, pa.int64()) for x in out[:3]), pa.array(out[3], pa.string())],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+                [batch.column(0), *(pa.array(x, pa.int64()) for x in out[:3]), *(pa.array(x, pa.string()) for x in out[3:])],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return _with_spans(docs.select("doc_id", "text"), length).select("row.doc_id", "row.text", "spans").mapInArrow(
-        rows, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+        rows, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string")
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:

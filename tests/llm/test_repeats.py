@@ -20,7 +20,7 @@ def brute_force(rows, length):
                 gone[i:i + length] = [True] * length
         spans = sum(g and not (i and gone[i - 1]) for i, g in enumerate(gone))
         kept = bytes(b for b, g in zip(text, gone) if not g)
-        out.append((key, len(text), sum(gone), spans, hashlib.sha256(kept).hexdigest()))
+        out.append((key, len(text), sum(gone), spans, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
     return sorted(out)
 
 
