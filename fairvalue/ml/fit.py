@@ -115,7 +115,13 @@ def fit_local(family: str, params: dict, X: np.ndarray, y: np.ndarray, chunk: in
     raise ValueError(f"family {family!r} has no in-task fitter")
 
 
-def _assign_tasks(sel: DataFrame, keys: list[str], ids: list[str], forest: bool, shard_rows: int) -> DataFrame:
+def feature_matrix(pdf: pd.DataFrame) -> np.ndarray:
+    """The column ``features`` as a matrix; runs may have no features at all."""
+    width = len(pdf["features"].iloc[0]) if len(pdf) else 0
+    return np.asarray(pdf["features"].tolist(), dtype=np.float64).reshape(len(pdf), width)
+
+
+def assign_tasks(sel: DataFrame, keys: list[str], ids: list[str], forest: bool, shard_rows: int) -> DataFrame:
     """Number the fitting tasks, runs with the costliest first, one shuffle partition each.
 
     A task is one shard of a run (and, for forests, one slice of its trees). The
@@ -171,7 +177,7 @@ def _grouped_fit(data: DataFrame, keys: list[str], ids: list[str], family: str,
         return out
 
     sel = data.select(*keys, *ids, "features", "price", "fit_row", "score_row", "model_params")
-    sel = _assign_tasks(sel, keys, ids, forest, shard_rows)
+    sel = assign_tasks(sel, keys, ids, forest, shard_rows)
     out = sel.groupBy("_task").applyInPandas(run, schema)
     if not forest:
         return out.drop("_trees")
@@ -180,12 +186,13 @@ def _grouped_fit(data: DataFrame, keys: list[str], ids: list[str], family: str,
         (F.sum(F.col("prediction") * F.col("_trees")) / F.sum("_trees")).alias("prediction"))
 
 
-def _linear_fit(data: DataFrame, keys: list[str], ids: list[str], family: str) -> DataFrame:
-    spark = data.sparkSession
-    stats = L.collect_stats(L.gram_summary(data.filter("fit_row"), keys), keys)
+def linear_coefficients(rows: DataFrame, keys: list[str], family: str) -> DataFrame:
+    """Weights and intercept of each run's linear model, fitted on all of its rows."""
+    spark = rows.sparkSession
+    stats = L.collect_stats(L.gram_summary(rows, keys), keys)
     params = {tuple(r[k] for k in keys): json.loads(r["model_params"] or "{}")
-              for r in data.select(*keys, "model_params").distinct().collect()}
-    rows = []
+              for r in rows.select(*keys, "model_params").distinct().collect()}
+    coefs = []
     for key, st in stats.items():
         p = params.get(key, {})
         if family == "elastic_net":
@@ -198,12 +205,16 @@ def _linear_fit(data: DataFrame, keys: list[str], ids: list[str], family: str) -
                 st, max_iter=int(p.get("max_iter", 300)),
                 alpha_1=float(p.get("alpha_1", 1e-6)), alpha_2=float(p.get("alpha_2", 1e-6)),
                 lambda_1=float(p.get("lambda_1", 1e-6)), lambda_2=float(p.get("lambda_2", 1e-6)))
-        rows.append((*key, [float(x) for x in w], b))
-    schema = T.StructType([*[data.schema[k] for k in keys],
+        coefs.append((*key, [float(x) for x in w], b))
+    schema = T.StructType([*[rows.schema[k] for k in keys],
                            T.StructField("weights", T.ArrayType(T.DoubleType())),
                            T.StructField("intercept", T.DoubleType())])
+    return spark.createDataFrame(coefs, schema)
+
+
+def _linear_fit(data: DataFrame, keys: list[str], ids: list[str], family: str) -> DataFrame:
     # One row per run: bounded by the number of runs, safe to broadcast.
-    coefs = F.broadcast(spark.createDataFrame(rows, schema))
+    coefs = F.broadcast(linear_coefficients(data.filter("fit_row"), keys, family))
     scored = data.filter("score_row").select(*keys, *ids, "features")
     return L.linear_predictions(scored, coefs, keys).select(*keys, *ids, "prediction")
 

@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairvalue.ml.fit import fit_predict, unused_params
+from fairvalue.ml.store import fit_models, predict
 from fairvalue.operators import prepare as PR
 from fairvalue.operators import splits as SP
 from fairvalue.operators import trading as TRD
 from fairvalue.operators.evaluation import ratio_error_agg
+from fairvalue.operators.fitted import FittedPreparation
 from fairvalue.operators.quotes import current_quotes, latest_profiles
 from fairvalue.plans.assembly import Assembly
 from fairvalue.session import freeze, scratch_path, store
@@ -57,7 +59,8 @@ class Runs:
     """Prepared rows of many configurations, fitted family by family."""
 
     def __init__(self, spark: SparkSession, root: str, configs: DataFrame,
-                 assembly: Assembly | None = None):
+                 assembly: Assembly | None = None, years: DataFrame | None = None):
+        """``years`` (snapshot_id, universe, year) splits each run by year, with only earlier reports in it."""
         self.spark = spark
         self.root = root
         self.asm = assembly or Assembly.from_tables(spark, root)
@@ -65,7 +68,9 @@ class Runs:
         cfg = configs.select("config_id", "universe", "family", "col_allowed", "row_allowed",
                              "nlarge", "model_params", "price_discount", "allow_short")
         panel = self.asm.panel.join(F.broadcast(cfg), "universe")
-        self.prep = PR.Preparation(panel, RUN, on_empty_item="flag")
+        if years is not None:
+            panel = panel.join(F.broadcast(years), ["snapshot_id", "universe"]).filter(F.year("report_date") < F.col("year"))
+        self.prep = PR.Preparation(panel, RUN if years is None else [*RUN, "year"], on_empty_item="flag")
         self.configs = cfg
 
     def normalized(self) -> DataFrame:
@@ -83,6 +88,18 @@ class Runs:
         return freeze(self.with_run_info(split.select(
             *RUN, *ROW, "ticker", "report_date", "price", "features", "split")))
 
+    def store_models(self, data: DataFrame, out: str) -> DataFrame:
+        """Fit every run on its rows with ``fit_row``, and write the tables ``models`` and ``preparation``.
+
+        Returns the stored models. The features of a run's preparation are in the order of its model's.
+        """
+        FittedPreparation.of(self.prep).save(f"{out}/preparation")
+        families = sorted(r[0] for r in data.select("family").distinct().collect())
+        for family in families:
+            (fit_models(data.filter(F.col("family") == family), self.prep.keys, ROW, family)
+             .withColumn("family", F.lit(family)).write.mode("overwrite").parquet(f"{out}/models/{family}"))
+        return read_models(self.spark, out, families)
+
     def fit(self, data: DataFrame, families: list[str] | None = None) -> DataFrame:
         """Predictions of score rows, each run by its own family's model."""
         if families is None:
@@ -106,6 +123,16 @@ class Runs:
         return out
 
 
+MODEL_COLUMNS = "part int, weight bigint, weights array<double>, intercept double, model binary, family string"
+
+
+def read_models(spark: SparkSession, out: str, families: list[str]) -> DataFrame:
+    """Stored models of some families; without any, an empty table."""
+    if not families:
+        return spark.createDataFrame([], f"config_id bigint, snapshot_id bigint, universe string, {MODEL_COLUMNS}")
+    return spark.read.parquet(*(f"{out}/models/{family}" for family in families))
+
+
 PRICE_COLUMNS = ["snapshot_id", "universe", "company_id", "report_seq", "price", "prediction"]
 
 
@@ -180,12 +207,14 @@ def evaluate_runs(runs: Runs, data: DataFrame, pred: DataFrame) -> DataFrame:
         failed.alias("failed"))
 
 
-def fit_and_evaluate(spark: SparkSession, root: str, config_ids=None) -> DataFrame:
+def fit_and_evaluate(spark: SparkSession, root: str, config_ids=None, out: str | None = None) -> DataFrame:
+    """Fit each configuration, store its model and preparation under ``out``, and score the held-out
+    reports from the stored models."""
+    out = out or scratch_path(spark, "models")
     runs = Runs(spark, root, _selected_configs(spark, root, config_ids))
-    data = runs.latest_split().withColumn("fit_row", F.col("split") == "train").withColumn(
-        "score_row", F.col("split") == "test")
-    pred = freeze(runs.fit(data))
-    return evaluate_runs(runs, data, pred)
+    data = runs.latest_split().withColumn("fit_row", F.col("split") == "train")
+    models = runs.store_models(data, out)
+    return evaluate_runs(runs, data, freeze(predict(models, data.filter("split = 'test'"), RUN, ROW)))
 
 
 def _entry_rows(split: DataFrame) -> DataFrame:

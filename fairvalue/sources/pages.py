@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairvalue.functions.ordering import ordered_scan
-from fairvalue.functions.text import div_element, element_text, file_safe_name
+from fairvalue.functions.text import div_elements, element_text, file_safe_name
 
 GRID_CLASS = "gcell-left"
 FULL_LIST = "Full_list"
@@ -26,8 +26,7 @@ def grid_cells(pages: DataFrame, css_class: str = GRID_CLASS) -> DataFrame:
     whole token, with all that is nested in them. Numbering follows document order
     and needs no window, as elements are extracted page by page.
     """
-    elements = F.regexp_extract_all(F.col("html"), F.lit(div_element(css_class)), 0)
-    cells = pages.select("page_id", F.posexplode(elements).alias("cell_no", "element"))
+    cells = pages.select("page_id", F.posexplode(div_elements("html", css_class)).alias("cell_no", "element"))
     return cells.select("page_id", F.col("cell_no").cast("int"),
                         element_text("element").alias("text"))
 

@@ -37,6 +37,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("volume", T.LongType()),
         T.StructField("fetched_at", T.TimestampType()),
     ]),
+    "quote_history": T.StructType([
+        T.StructField("ticker", T.StringType()),
+        T.StructField("quote_date", T.DateType()),
+        T.StructField("close", T.DoubleType()),
+    ]),
     "company_profiles": T.StructType([
         T.StructField("ticker", T.StringType()),
         T.StructField("long_name", T.StringType()),

@@ -2,8 +2,9 @@ from pyspark.sql import functions as F
 
 from fairvalue.operators.quotes import latest_profiles
 from fairvalue.sources import pages, universe
+from fairvalue.sources.pages import grid_cells
 from fairvalue.sources.tables import Tables
-from tests.conftest import assert_same
+from tests.conftest import assert_same, rows_of
 
 
 def test_extract_hand_page(spark):
@@ -72,3 +73,13 @@ def test_nested_and_long_cells(spark):
     df = spark.createDataFrame([(1, html)], "page_id bigint, html string")
     cells = [r["text"] for r in pages.grid_cells(df).orderBy("cell_no").collect()]
     assert cells == ["ABC", "x" * 200_000 + "y" * 20_000, "US"]
+
+
+def test_cells_of_any_depth_and_inside_each_other(spark):
+    deep = "<div class='gcell-left'>" + "<div>" * 30 + "deep" + "</div>" * 31
+    html = (f"<html><DIV id=1 class=\"b gcell-left\"> A<b>b</b></DIV>{deep}"
+            "<div class='gcell-left'>out<div class='gcell-left'>in</div>er</div></div></div>"
+            "<div data-class='gcell-left' class='x'>no</div><div-x class='gcell-left'>no</div-x><div\nclass = 'gcell-left'>open <i>end")
+    stored = spark.createDataFrame([(1, html), (2, ""), (3, None), (4, "<div class='gcell-left'></div>")], "page_id long, html string")
+    assert rows_of(grid_cells(stored)) == [
+        (1, 0, "Ab"), (1, 1, "deep"), (1, 2, "outiner"), (1, 3, "in"), (1, 4, "open end"), (4, 0, "")]
