@@ -78,7 +78,7 @@ def fit_local(family: str, params: dict, X: np.ndarray, y: np.ndarray, chunk: in
     """
     if X.shape[0] == 0:
         return ConstantModel(float("nan"))
-    if X.shape[1] == 0:
+    if X.shape[1] == 0 or family != "neural_net" and (X == X[0]).all():  # nothing to split on
         return ConstantModel(float(np.mean(y)))
     p = params
     if family == "random_forest":
