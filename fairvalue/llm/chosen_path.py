@@ -113,32 +113,60 @@ def _further_nodes(batches: Iterator[pa.RecordBatch], width: int):
         yield _node_batch(found)
 
 
-def _compare_nodes(batches: Iterator[pa.RecordBatch], least_agreeing: float) -> Iterator[pa.RecordBatch]:
-    """Compare the sets of each node, all with all; rows come ordered by node. Each set is linked to the first it reaches."""
-    held = np.zeros((0, 4), np.int64)
+def _linked_in_nodes(rows: np.ndarray, least_agreeing: float) -> np.ndarray:
+    """Compare the sets of each node, all with all; returns each linked set with the first that it reaches."""
+    first, links = np.arange(len(rows)), [np.zeros((2, 0), np.int64)]
+    for apart in range(1, len(rows)):
+        low = np.flatnonzero(rows[apart:, 0] == rows[:-apart, 0])
+        if not len(low):
+            break
+        links.append(np.stack([low, low + apart])[:, _agreeing(rows[low], rows[low + apart]) >= least_agreeing])
+    low, high = np.concatenate(links, axis=1)
+    while (first[low] != first[high]).any():
+        least = np.minimum(first[low], first[high])
+        np.minimum.at(first, low, least)
+        np.minimum.at(first, high, least)
+    linked = np.flatnonzero(first != np.arange(len(rows)))
+    return np.stack([rows[linked, 1], rows[first[linked], 1]], axis=1)
+
+
+def _agreeing(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Bits in which the sketches agree."""
+    return 128 - np.bitwise_count((rows[:, 2:] ^ others[:, 2:]).view(np.uint64)).sum(axis=1).astype(np.int64)
+
+
+def _meetings(batches: Iterator[pa.RecordBatch], least_agreeing: float, node_sets: int) -> Iterator[pa.RecordBatch]:
+    """Links within small nodes, and each set of a large node with the node's first; rows come ordered by node.
+
+    Returns a, b, and for large nodes also node and agreeing. At most one small node waits for further rows.
+    """
+    def with_pivot(rows, pivot):
+        return pa.RecordBatch.from_arrays(
+            [pa.array(rows[:, 1]), pa.array(np.full(len(rows), pivot[0, 1])), pa.array(rows[:, 0].copy()),
+             pa.array(_agreeing(rows, pivot))], ["a", "b", "node", "agreeing"])
+
+    held, pivot = np.zeros((0, 4), np.int64), None
     for batch in chain(batches, [None]):
-        if batch is not None:
-            held = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns], axis=1)])
-        cut = len(held) if batch is None else int(np.searchsorted(held[:, 0], held[-1, 0])) if len(held) else 0
-        rows, held = held[:cut], held[cut:]
-        first = np.arange(len(rows))
-        links = []
-        for apart in range(1, len(rows)):
-            low = np.flatnonzero(rows[apart:, 0] == rows[:-apart, 0])
-            if not len(low):
-                break
-            differing = np.bitwise_count((rows[low, 2:] ^ rows[low + apart, 2:]).view(np.uint64)).sum(axis=1)
-            low = low[128 - differing >= least_agreeing]
-            links.append(np.stack([low, low + apart]))
-        if not links:
+        rows = held if batch is None else np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns], axis=1)])
+        if not len(rows):
             continue
-        low, high = np.concatenate(links, axis=1)
-        while (first[low] != first[high]).any():
-            least = np.minimum(first[low], first[high])
-            np.minimum.at(first, low, least)
-            np.minimum.at(first, high, least)
-        linked = np.flatnonzero(first != np.arange(len(rows)))
-        yield pa.RecordBatch.from_arrays([pa.array(rows[linked, 1]), pa.array(rows[first[linked], 1])], ["a", "b"])
+        starts = np.flatnonzero(np.concatenate(([True], rows[1:, 0] != rows[:-1, 0])))
+        counts = np.diff(np.append(starts, len(rows)))
+        is_large = counts > node_sets
+        is_large[0] |= pivot is not None and rows[0, 0] == pivot[0, 0]
+        for start, count in zip(starts[is_large], counts[is_large]):
+            if pivot is None or rows[start, 0] != pivot[0, 0]:
+                pivot = rows[start:start + 1]
+            yield with_pivot(rows[start:start + count], pivot)
+        waits = batch is not None and not is_large[-1]
+        held = rows[starts[-1]:] if waits else rows[:0]
+        small = np.repeat(~is_large & (counts > 1), counts)
+        if waits:
+            small[starts[-1]:] = False
+        links = _linked_in_nodes(rows[small], least_agreeing)
+        none = pa.nulls(len(links), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(links[:, 0].copy()), pa.array(links[:, 1].copy()), none, none],
+                                         ["a", "b", "node", "agreeing"])
 
 
 def _candidates(texts: DataFrame, representatives: DataFrame, width: int, percent: int, recall: float, node_sets: int) -> DataFrame:
@@ -149,32 +177,20 @@ def _candidates(texts: DataFrame, representatives: DataFrame, width: int, percen
     apart = 1 - percent / 100
     near, close = agreeing(1 - 3 * apart), agreeing(1 - 1.25 * apart)
     nodes = texts.select("text").mapInArrow(partial(_first_nodes, width=width, trees=trees_for(percent, recall)), NODE_SCHEMA)
-    edges = None
+    links = None
     for number in range(1, ROUNDS + 1):
-        nodes = store(nodes)
-        shared = store(nodes.groupBy("node").agg(
-            F.count("*").alias("n"), F.min(F.struct("set_key", "s0", "s1")).alias("pivot"),
-            F.max("set_key").alias("last")).filter("pivot.set_key < last").drop("last"))
-        small = join_groups(nodes, shared.filter(F.col("n") <= node_sets).select("node"), ["node"])
-        links = (small.repartition("node").sortWithinPartitions("node", "set_key")
-                 .mapInArrow(partial(_compare_nodes, least_agreeing=near), "a long, b long"))
-        large = shared.filter(F.col("n") > node_sets)
-        any_large = large.limit(1).count() > 0
-        is_last = number == ROUNDS or not any_large
-        if any_large:
-            same = 128 - F.bit_count(F.col("s0").bitwiseXOR(F.col("pivot.s0"))) - F.bit_count(F.col("s1").bitwiseXOR(F.col("pivot.s1")))
-            met = store(join_groups(nodes, large.select("node", "pivot"), ["node"]).select(
-                "node", "set_key", F.col("pivot.set_key").alias("pivot"), same.alias("same")))
-            to_pivot = (F.col("same") >= near) | F.lit(is_last)
-            links = links.union(met.filter(to_pivot & (F.col("set_key") != F.col("pivot"))).select("set_key", "pivot"))
-        links = links.distinct()
-        edges = links if edges is None else edges.union(links)
+        met = store(nodes.repartition("node").sortWithinPartitions("node", "set_key")
+                    .mapInArrow(partial(_meetings, least_agreeing=near, node_sets=node_sets), "a long, b long, node long, agreeing long"))
+        large = met.filter("node is not null")
+        is_last = number == ROUNDS or not large.limit(1).count()
+        found = met.filter(F.col("node").isNull() | (F.col("agreeing") >= near) | F.lit(is_last)).select("a", "b")
+        links = found if links is None else links.union(found)
         if is_last:
-            return edges
-        left = met.filter(F.col("same") < close).groupBy("set_key").agg(F.collect_set("node").alias("nodes"))
+            return links.filter("a != b").distinct()
+        left = large.filter(F.col("agreeing") < close).groupBy(F.col("a").alias("set_key")).agg(F.collect_set("node").alias("nodes"))
         nodes = (left.join(representatives, "set_key").join(texts, "row_key").select("text", "nodes")
                  .mapInArrow(partial(_further_nodes, width=width), NODE_SCHEMA))
-    return edges
+    return links
 
 
 def _distinct_sets(table: pa.Table, width: int) -> tuple[list[int], list[np.ndarray]]:
