@@ -6,7 +6,8 @@ common. Trees are independent; there are enough for any linked pair to meet with
 
 1. Sets that meet in a small node are compared exhaustively, by sketches of 128 bits.
 2. In a large node every set is compared with one pivot. Sets close to it are linked to it
-   and stay behind, as whatever they resemble is linked to it too. The others branch further down.
+   and stay behind, as whatever they resemble is linked to it too. The others branch further down,
+   unless all sets of the node are tied to the pivot already.
 3. Links of sketches only make candidate groups. Within these, links are confirmed on full sets.
    Large candidate groups are cut into parts, and what no part links to the main group is compared
    with all parts.
@@ -187,9 +188,14 @@ def _candidates(texts: DataFrame, representatives: DataFrame, width: int, percen
         links = found if links is None else links.union(found)
         if is_last:
             return links.filter("a != b").distinct()
-        left = large.filter(F.col("agreeing") < close).groupBy(F.col("a").alias("set_key")).agg(F.collect_set("node").alias("nodes"))
-        nodes = (left.join(representatives, "set_key").join(texts, "row_key").select("text", "nodes")
-                 .mapInArrow(partial(_further_nodes, width=width), NODE_SCHEMA))
+        # Nodes whose sets are all tied to the pivot have nothing left to find.
+        open_nodes = large.filter(F.col("agreeing") < near).select("node").distinct()
+        left = (large.filter(F.col("agreeing") < close).join(open_nodes, "node", "left_semi")
+                .groupBy(F.col("a").alias("set_key")).agg(F.collect_set("node").alias("nodes")))
+        # Only sets of this round can be in a later one. Stored, the keys have a known size, so that few of them spare the texts a shuffle.
+        texts = store(store(left.join(representatives, "set_key").select("row_key", "nodes")).join(texts, "row_key"))
+        nodes = texts.select("text", "nodes").mapInArrow(partial(_further_nodes, width=width), NODE_SCHEMA)
+        texts = texts.drop("nodes")
     return links
 
 
@@ -283,8 +289,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, recall: f
     firsts = store(sets.filter("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("id"), F.min("row_key").alias("row_key")))
     representatives = firsts.select("set_key", "row_key")
     candidates = components(_candidates(texts.select("row_key", "text"), representatives, width, percent, recall, node_sets))
-    held = (candidates.withColumnRenamed("node", "set_key").join(representatives, "set_key")
-            .join(texts.select("row_key", "text"), "row_key").select("component", "set_key", "text"))
+    keys = store(candidates.withColumnRenamed("node", "set_key").join(representatives, "set_key"))
+    held = keys.join(texts.select("row_key", "text"), "row_key").select("component", "set_key", "text")
     links = _confirmed_links(held, width, percent, part_bytes)
     groups = (firsts.join(links.withColumnRenamed("node", "set_key"), "set_key", "left")
               .select("set_key", "id", F.coalesce("component", "set_key").alias("group")))
