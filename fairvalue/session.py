@@ -54,14 +54,16 @@ def ensure_defaults(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (the cluster's shared storage). Only
-    when it is unset, as in a local test session, a fresh folder under the
-    system temporary directory is taken and registered.
+    Read from ``spark.checkpoint.dir`` (the cluster's shared storage). When it is
+    unset, a local session takes and registers a fresh folder under the system
+    temporary directory; on a cluster, where executors could not read it, that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="fairvalue-ckpt-")
