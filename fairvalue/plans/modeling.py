@@ -222,7 +222,7 @@ def _entry_rows(split: DataFrame) -> DataFrame:
     return SP.entry_exit_pairs(split, RUN)
 
 
-def _backtest_totals(entries: DataFrame, pred: DataFrame, info: DataFrame) -> DataFrame:
+def backtest_totals(entries: DataFrame, pred: DataFrame, info: DataFrame) -> DataFrame:
     """Paper-trade each entry at its predicted price; totals per config."""
     j = entries.join(pred.select(*RUN, F.col("company_id"),
                                  F.col("report_seq").alias("entry_seq"), "prediction"),
@@ -269,8 +269,8 @@ def backtests(spark: SparkSession, root: str, config_ids=None
     # three surviving reports, so it is part of the latest split as well.
     pred = freeze(runs.fit(data))
     info = _backtest_configs(runs)
-    return (_backtest_totals(latest_entries, pred, info),
-            _backtest_totals(prior_entries, pred, info),
+    return (backtest_totals(latest_entries, pred, info),
+            backtest_totals(prior_entries, pred, info),
             evaluate_runs(runs, data, pred))
 
 
@@ -289,7 +289,7 @@ def backtest_strategy(spark: SparkSession, root: str, config_ids=None,
         "*", (F.col("split") == "train").alias("fit_row")).withColumn(
         "score_row", F.coalesce("score_row", F.lit(False)))
     pred = freeze(runs.fit(data))
-    return _backtest_totals(entries, pred, _backtest_configs(runs))
+    return backtest_totals(entries, pred, _backtest_configs(runs))
 
 
 def nearest_price_backtest(spark: SparkSession, root: str, config_ids=None) -> DataFrame:
