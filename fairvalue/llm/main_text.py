@@ -9,7 +9,9 @@ are learned alike and no task holds a host.
 
 A page's main text is what is no literal and, outside of articles, no group of
 nothing but links. Of that, elements whose tag or class names another role are left
-out, and what lies in an article element is preferred where there is any.
+out, and what lies in an article element is preferred where there is any. Near copies
+of one article share its text as pages share a template. So where literals would take
+most of an article, the page counts as a copy and keeps them.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from fairvalue.sources.tables import read_table
 
 #: Different pages that a text must be on to be a literal; fewer do not tell a template from a copy.
 LEAST_PAGES = 3
+#: Words of a block that is prose, not a heading, label or menu entry.
+PROSE_WORDS = 10
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(script|style|template|noscript|textarea|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -110,15 +114,25 @@ def literal_key(block: Block) -> int:
     return digest(block.path, block.labels, block.text)
 
 
+def is_copy(article: list[tuple[Block, bool]]) -> bool:
+    """Whether more than half of an article's text, given as blocks and whether each is a literal, is literal."""
+    return 2 * sum(len(b.text) for b, literal in article if literal) > sum(len(b.text) for b, _ in article)
+
+
 def extract(page: str | None, template: set[int]) -> str:
-    """Main text of a page, given the keys of its host's literals."""
-    found = blocks(page or "")
-    own = [literal_key(b) not in template for b in found] if template else [True] * len(found)
-    if any(b.in_article and not b.is_other and free for b, free in zip(found, own)):
-        return "\n".join(b.text for b, free in zip(found, own) if b.in_article and not b.is_other and free)
-    same = [False, *(a.path == b.path and a.is_link and b.is_link for a, b in zip(found, found[1:])), False]
-    return "\n".join(b.text for b, free, before, after in zip(found, own, same, same[1:])
-                     if free and not (b.is_other or before or after))
+    """Main text of a page, given the keys of its host's literals.
+
+    A page without an article element is a copy if most of its prose is literal.
+    """
+    found = [(b, bool(template) and literal_key(b) in template) for b in blocks(page or "")]
+    article = [(b, literal) for b, literal in found if b.in_article and not b.is_other]
+    if article:
+        copy = is_copy(article)
+        return "\n".join(b.text for b, literal in article if copy or not literal)
+    copy = is_copy([(b, literal) for b, literal in found if not b.is_other and len(b.text.split()) >= PROSE_WORDS])
+    same = [False, *(a.path == b.path and a.is_link and b.is_link for (a, _), (b, _) in zip(found, found[1:])), False]
+    return "\n".join(b.text for (b, literal), before, after in zip(found, same, same[1:])
+                     if (copy or not literal) and not (b.is_other or before or after))
 
 
 def host_templates(rows: DataFrame) -> DataFrame:

@@ -59,3 +59,11 @@ def test_slots_and_copies_stay(spark):
     assert texts_of(spark, ["<h1>A</h1><p>x</p><p>y</p>"] * 5) == [["A", "x", "y"]] * 5
     pages = [f"<h1>{'AB'[k % 2]}{k}</h1>{'<div>note</div>' * (k == 1)}<p>{k}</p><pre>end</pre>" for k in range(4)]
     assert texts_of(spark, pages) == [["A0", "0"], ["B1", "note", "1"], ["A2", "2"], ["B3", "3"]]
+
+
+def test_near_copies_keep_their_whole_article(spark):
+    lines = ["The bridge", "It was closed for repairs early on Monday, and will stay so for two weeks.",
+             "Buses take the long way round by the mill until the work is done, as in the year before."]
+    for start, end in (("<article>", "</article>"), ("<div>", "</div>")):
+        pages = [f"<nav>Home</nav>{start}<h1>{lines[0]}</h1><p>{lines[1]}</p><p>{lines[2]}</p><p>Update {k}</p>{end}" for k in range(4)]
+        assert texts_of(spark, pages) == [[*lines, f"Update {k}"] for k in range(4)]
