@@ -7,9 +7,10 @@ Input rows carry the run keys, ``features`` (array<double>), ``price``,
 Linear families are fitted from distributed sufficient statistics
 (:mod:`fairvalue.ml.linear`). Tree ensembles and the network are fitted in
 grouped tasks. The rows of a run are dealt over shards of about ``shard_rows``
-rows by a hash of their ids; each shard is fitted with the run's full settings
-and prices its own score rows. So every run, whatever its size, takes the same
-path, a run with more rows takes more tasks, and no task outgrows its memory.
+rows by a hash of their ids, and each shard is fitted with the run's full settings.
+A price is the mean over the models of all shards, so rows with the same features
+get the same price, a run with more rows takes more tasks, and no task outgrows
+its memory.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ import json
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fairvalue.ml import linear as L
 from fairvalue.ml import mlp as M
 from fairvalue.ml import trees as TR
+from fairvalue.session import store
 
 FAMILIES = ("bayesian_ridge", "elastic_net", "random_forest", "column_boosting",
             "gradient_boosting", "row_boosting", "neural_net")
@@ -121,7 +123,14 @@ def feature_matrix(pdf: pd.DataFrame) -> np.ndarray:
     return np.asarray(pdf["features"].tolist(), dtype=np.float64).reshape(len(pdf), width)
 
 
-def assign_tasks(sel: DataFrame, keys: list[str], ids: list[str], forest: bool, shard_rows: int) -> DataFrame:
+def run_sizes(sel: DataFrame, keys: list[str]) -> list[Row]:
+    """Rows to fit and to score, and the settings, of each run."""
+    return sel.groupBy(*keys).agg(F.count_if("fit_row").alias("n_fit"), F.count_if("score_row").alias("n_score"),
+                                  F.first("model_params").alias("params")).collect()
+
+
+def assign_tasks(sel: DataFrame, keys: list[str], ids: list[str], forest: bool, shard_rows: int,
+                 sizes: list[Row]) -> DataFrame:
     """Number the fitting tasks, runs with the costliest first, one shuffle partition each.
 
     A task is one shard of a run (and, for forests, one slice of its trees). The
@@ -130,8 +139,7 @@ def assign_tasks(sel: DataFrame, keys: list[str], ids: list[str], forest: bool,
     empty and doubles up others), and partitions start in number order.
     """
     runs = []
-    for r in sel.groupBy(*keys).agg(F.count_if("fit_row").alias("n_fit"), F.count_if("score_row").alias("n_score"),
-                                    F.first("model_params").alias("params")).collect():
+    for r in sizes:
         p = json.loads(r["params"] or "{}")
         steps = int(p.get("n_estimators", p.get("epochs", 100)))
         chunks = max(1, -(-steps // TREES_PER_TASK)) if forest else 1
@@ -177,7 +185,14 @@ def _grouped_fit(data: DataFrame, keys: list[str], ids: list[str], family: str,
         return out
 
     sel = data.select(*keys, *ids, "features", "price", "fit_row", "score_row", "model_params")
-    sel = assign_tasks(sel, keys, ids, forest, shard_rows)
+    sizes = run_sizes(sel, keys)
+    if any(max(r["n_fit"], r["n_score"]) > shard_rows for r in sizes):
+        # Each row to be priced has to meet the models of all shards.
+        from fairvalue.ml.store import fit_models, predict
+
+        models = store(fit_models(data, keys, ids, family, shard_rows))
+        return predict(models, data.filter("score_row"), keys, ids, shard_rows)
+    sel = assign_tasks(sel, keys, ids, forest, shard_rows, sizes)
     out = sel.groupBy("_task").applyInPandas(run, schema)
     if not forest:
         return out.drop("_trees")

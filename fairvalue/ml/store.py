@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from fairvalue.ml import linear as L
 from fairvalue.ml.fit import (LINEAR, SHARD_ROWS, assign_tasks, feature_matrix, fit_local, forest_chunk_trees,
-                              linear_coefficients)
+                              linear_coefficients, run_sizes)
 
 
 def fit_models(data: DataFrame, keys: list[str], ids: list[str], family: str,
@@ -47,8 +47,8 @@ def fit_models(data: DataFrame, keys: list[str], ids: list[str], family: str,
         out["model"] = [pickle.dumps(model, pickle.HIGHEST_PROTOCOL)]
         return out
 
-    tasks = assign_tasks(rows.select(*keys, *ids, "features", "price", "fit_row", F.lit(False).alias("score_row"),
-                                     "model_params"), keys, ids, forest, shard_rows)
+    rows = rows.select(*keys, *ids, "features", "price", "fit_row", F.lit(False).alias("score_row"), "model_params")
+    tasks = assign_tasks(rows, keys, ids, forest, shard_rows, run_sizes(rows, keys))
     return tasks.groupBy("_task").applyInPandas(fit_part, schema).select(
         *keys, "part", "weight", F.lit(None).cast("array<double>").alias("weights"),
         F.lit(None).cast("double").alias("intercept"), "model")

@@ -160,3 +160,14 @@ def test_most_mispriced_ranks_scored_reports(spark, small_dir):
                        atol=0.006)
     for pct, direction in zip(expected["pct"], top["direction"]):
         assert direction == ("Long" if pct > 0 else "Short" if pct < 0 else "Neutral")
+
+
+@pytest.mark.parametrize("family", ["random_forest", "row_boosting"])
+def test_rows_alike_get_one_price_in_a_run_of_many_shards(spark, family):
+    rows = spark.range(400).select(
+        F.lit(1).alias("run"), F.col("id").alias("row_id"), F.array((F.col("id") % 40).cast("double")).alias("features"),
+        (3 + F.col("id") % 40 + F.col("id") % 7).cast("double").alias("price"), F.lit(True).alias("fit_row"), F.lit(True).alias("score_row"),
+        F.lit('{"n_estimators": 30, "learning_rate": 0.2}').alias("model_params"))
+    priced = fit_predict(rows, ["run"], ["row_id"], family, shard_rows=100)
+    alike = priced.groupBy(F.col("row_id") % 40).agg((F.max("prediction") - F.min("prediction")).alias("gap"), F.count("*").alias("n")).collect()
+    assert len(alike) == 40 and all(r.n == 10 and r.gap < 1e-9 for r in alike)
