@@ -22,15 +22,22 @@ REPEAT_BYTES = 200
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without letters and those too unlike all languages of the labelled ones."""
+    """Drop documents without letters and those too unlike all languages of the labelled ones.
+
+    Without labelled documents no language is known, and all documents stay.
+    """
+    models = language.train(docs)
+    if not models.names:
+        return docs
     rows = docs.select("text", F.struct(*docs.columns).alias("row"))
-    return language.identify(rows, language.train(docs)).filter("language.accepted").select("row.*")
+    return language.identify(rows, models).filter("language.accepted").select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group that shares 80 % of its five-word sequences.
 
-    Ids may repeat with other texts or be null; null comes last.
+    Ids may repeat with other texts or be null; null comes last. A link at exactly 80 % is missed with
+    a chance of one in ten million.
     """
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("doc_id", "text").alias("row_key"))
     rows = docs.select(key.alias("key"), "text", F.struct(*docs.columns).alias("row"))
