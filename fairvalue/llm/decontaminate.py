@@ -172,7 +172,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, width: int = 10) -> Da
     A passage is `width` consecutive words of an item, or all words of a shorter
     one. Words are runs of ASCII letters and digits and of all other non-ASCII
     characters, A-Z in lower case. One row per input row: doc_id, n_words,
-    n_hit (words in any passage), n_items, items_sha256 (of the item ids, sorted
+    n_hit (words in any passage), n_items (different ids), items_sha256 (of the item ids, sorted
     as strings and joined by commas), contaminated, and spans (the bytes from
     the first to the last word of each hit run). Null and empty texts have no
     words; items without words match nothing.
@@ -187,7 +187,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, width: int = 10) -> Da
             names = [sorted({windows.names[k] for k in x[2] if windows.names[k] is not None}) for x in of]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(counts), pa.array([x[0] for x in of], pa.int64()),
-                pa.array([len(x[2]) for x in of], pa.int64()),
+                pa.array([len({windows.names[k] for k in x[2]}) for x in of], pa.int64()),
                 pa.array([hashlib.sha256(",".join(x).encode()).hexdigest() for x in names], pa.string()),
                 pa.array([x[0] > 0 for x in of], pa.bool_()),
                 pa.array([[{"start": a, "end": b} for a, b in x[1]] for x in of],

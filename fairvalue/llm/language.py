@@ -28,7 +28,7 @@ ORDER, BITS = 4, 6
 def letter_classes() -> np.ndarray:
     """The class of every code point: 0 for a gap, 1 to 26 for a to z, 27 to 63 for other letters."""
     out = np.zeros(0x110000, np.uint8)
-    for code in range(0x32000):
+    for code in range(len(out)):
         if chr(code).isalpha():
             low = ord(chr(code).lower()[0])
             out[code] = low - 96 if 97 <= low <= 122 else 27 + low % 37

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fairvalue.llm.joins import join_groups
 from fairvalue.sources.tables import read_table
 
 #: Different pages that a text must be on to be a literal; fewer do not tell a template from a copy.
@@ -178,7 +179,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
                 ["page_id", "url", "text", "n_chars"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return (rows.join(host_templates(rows), "host", "left").select("page_id", "url", "html", "template")
+    return (join_groups(rows, host_templates(rows), ["host"], "left").select("page_id", "url", "html", "template")
             .mapInArrow(apply, f"page_id {kind}, url string, text string, n_chars long"))
 
 

@@ -76,3 +76,9 @@ def test_index_counts_and_locates_all_patterns():
         wanted = [x for x in pattern if x]
         places = [i for i in range(501) if symbols[i:i + len(wanted)].tolist() == wanted]
         assert found.get(k, []) == places
+
+
+def test_items_that_repeat_an_id_count_once(spark):
+    docs = spark.createDataFrame([(1, "one two three four")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "one two"), (7, "three four"), (8, "two three")], "item_id long, text string")
+    assert find_contamination(docs, items, 2).first().n_items == 2

@@ -3,7 +3,7 @@ import os
 import numpy as np
 import pytest
 
-from fairvalue.llm.language import CharacterModel, document_languages, identify, train
+from fairvalue.llm.language import CharacterModel, document_languages, identify, letter_classes, train
 
 
 def test_held_out_documents_get_their_language(spark):
@@ -43,3 +43,8 @@ def test_probabilities_sum_to_one(context):
     codes = np.unique(rng.integers(0, 64, (500, 4)) @ (64 ** np.arange(4)))
     model = CharacterModel(codes, rng.integers(1, 9, len(codes)))
     assert np.exp(model.log_probabilities((context << 6) + np.arange(64))).sum() == pytest.approx(1)
+
+
+def test_letters_of_all_planes_count():
+    classes = letter_classes()
+    assert all(classes[code] for code in range(len(classes)) if chr(code).isalpha()) and not classes[ord("1")]

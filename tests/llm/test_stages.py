@@ -27,3 +27,8 @@ def test_one_of_near_duplicates_stays_whatever_the_ids(spark):
             (None, base + " end"), (None, "another text that no one else has")]
     kept = pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert {tuple(r) for r in kept.collect()} == {rows[k] for k in (0, 2, 3, 5)} and kept.count() == 4
+
+
+def test_all_documents_stay_if_none_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id long, text string, lang string")
+    assert pipeline.keep_known_languages(spark, docs, "").count() == 2
