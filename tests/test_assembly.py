@@ -116,3 +116,27 @@ def test_refresh_updates_rejections_and_repeats_without_change(spark, small_dir)
     assert rows_of(rejected) == rows_of(full.rejections) != rows_of(old.rejections)
     again = refresh_panel(panel, rejected, *inputs)
     assert rows_of(again[0]) == rows_of(panel) and rows_of(again[1]) == rows_of(rejected)
+
+
+def test_price_pairing_appends_the_last_bar_or_leaves_a_company_out(spark):
+    # P has three bars for two reports (positions 0 and 2), Q two for two (one sample and the
+    # last bar), R three for one (two samples, one too many).
+    day = dt.date(2022, 1, 3)
+    dates = [("P", 2), ("Q", 2), ("R", 1)]
+    off_cycle = spark.createDataFrame(
+        [(t, dt.date(2020 + k, 12, 31), True) for t, n in dates for k in range(n)],
+        "ticker string, report_date date, kept boolean")
+    coverage = off_cycle.select("ticker", F.lit("ok").alias("status")).distinct()
+    bars = spark.createDataFrame(
+        [(t, day + dt.timedelta(weeks=i), 10.0 + i) for t, n in (("P", 3), ("Q", 2), ("R", 3)) for i in range(n)],
+        "ticker string, bar_date date, open double")
+    priced = B.attach_report_prices(off_cycle, coverage, bars, stride=2)
+    assert rows_of(priced, ["ticker", "report_seq", "price"]) == [
+        ("P", 1, 10.0), ("P", 2, 12.0), ("Q", 1, 10.0), ("Q", 2, 11.0)]
+
+
+def test_price_pairing_sorts_little(spark, small_dir):
+    # Every sort of a task holds memory of its own, whatever the number of rows.
+    a = _asm(spark, small_dir)
+    plan = B.attach_report_prices(a.off_cycle, a.coverage, a.span_bars)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Window") + plan.count("Join") <= 7
