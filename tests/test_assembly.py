@@ -140,3 +140,9 @@ def test_price_pairing_sorts_little(spark, small_dir):
     a = _asm(spark, small_dir)
     plan = B.attach_report_prices(a.off_cycle, a.coverage, a.span_bars)._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("Window") + plan.count("Join") <= 7
+
+
+def test_report_items_are_dealt_out_once(spark, small_dir):
+    a = _asm(spark, small_dir)
+    plan = S.report_items(a.latest, a.off_cycle)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(ticker") == 1

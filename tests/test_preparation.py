@@ -124,3 +124,26 @@ def test_rows_without_kept_items_stay(spark):
     assert [r["values"] for r in filled.collect()] == [{}, {}]
     chosen = spark.createDataFrame([], "snapshot_id bigint, universe string, rank int, item string, correlation double")
     assert [r["features"] for r in PR.normalize_rows(filled, chosen).collect()] == [[], []]
+
+
+def test_medians_number_only_values_near_the_middle(spark, monkeypatch):
+    import random
+    import statistics
+
+    draw = random.Random(3)
+    groups = {"odd": [draw.lognormvariate(9, 2) - 5000 for _ in range(1001)],
+              "even": [-draw.lognormvariate(9, 2) for _ in range(1000)],
+              "same": [7.0] * 500, "halves": [-1.5] * 50 + [1e12] * 50, "two": [0.0, 3.0], "one": [0.1]}
+    obs = spark.createDataFrame([(g, v) for g, values in groups.items() for v in [*values, None]],
+                                "item string, value double")
+    numbered = []
+
+    def counted(rows, *args, **kwargs):
+        numbered.append(rows.count())
+        return scan(rows, *args, **kwargs)
+
+    scan = PR.ordered_scan
+    monkeypatch.setattr(PR, "ordered_scan", counted)
+    got = {r["item"]: r["m"] for r in PR.group_medians(obs, ["item"], "m").collect()}
+    assert got == {g: statistics.median(values) for g, values in groups.items()}
+    assert sum(numbered) < 200
