@@ -1,10 +1,12 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from fairvalue.operators import bars as B
 from fairvalue.operators import statements as S
 from fairvalue.plans.assembly import Assembly, refresh_panel
+from fairvalue.sources.tables import read_table
 from tests.conftest import assert_same, rows_of
 
 
@@ -146,3 +148,22 @@ def test_report_items_are_dealt_out_once(spark, small_dir):
     a = _asm(spark, small_dir)
     plan = S.report_items(a.latest, a.off_cycle)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(ticker") == 1
+
+
+@pytest.mark.parametrize("step, table", [(S.latest_statement_values, "statement_lines"), (B.clean_weekly_bars, "weekly_bars")])
+def test_rows_are_not_sorted_where_they_are_read(spark, small_dir, step, table):
+    # A piece of a compressed file can hold far more rows than one task should sort.
+    plan = step(read_table(spark, small_dir, table))._jdf.queryExecution().executedPlan().toString()
+    before_exchange = plan.rsplit("Exchange", 1)[1]
+    assert "Scan parquet" in before_exchange
+    assert "Sort" not in before_exchange and "Aggregate" not in before_exchange
+
+
+def test_item_of_several_statements_has_the_value_of_the_first(spark):
+    day = dt.date(2022, 12, 31)
+    latest = spark.createDataFrame(
+        [("A", "income", "Net", day, 1.0), ("A", "cashflow", "Net", day, 2.0), ("A", "balance", "Net", day, None),
+         ("A", "income", "Cash", day, 3.0)], "ticker string, statement string, item string, report_date date, value double")
+    off_cycle = spark.createDataFrame([("A", day, True)], "ticker string, report_date date, kept boolean")
+    report, = S.report_items(latest, off_cycle).collect()
+    assert (report["items"], report["n_items"]) == ({"Cash": 3.0, "Net": 2.0}, 2)
