@@ -3,6 +3,8 @@
 import csv
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from fairvalue.plans import assembly, ingest_jobs, panel_jobs, screening_jobs, tuning
 from fairvalue.sources import ledgers, universe
 from tests.conftest import assert_same, rows_of
@@ -39,6 +41,22 @@ def test_legacy_files_keep_labels_and_numbers(spark, tmp_path):
     assert assembly.read_legacy_panel(spark, str(tmp_path / "files"), "Medical").count() == 2
 
 
+def test_legacy_lines_are_made_once(spark, tmp_path):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(price):
+        made.add(1)
+        return price
+
+    panel = spark.createDataFrame(
+        [(1, "Medical", n, "AB", 1, None, 2.0, {"Net": 1.0}) for n in range(20)],
+        "snapshot_id long, universe string, company_id long, ticker string, report_seq int, report_date date, "
+        "price double, items map<string,double>")
+    assembly.write_legacy_panel(panel.withColumn("price", counted("price")), str(tmp_path / "files"))
+    assert made.value == 20
+
+
 def test_ticker_lists_go_on_after_a_stop(spark, small_dir, tmp_path):
     first = rows_of(ingest_jobs.collect_universe_lists(spark, small_dir, str(tmp_path / "lists")))
     lost = sorted((tmp_path / "lists").glob("list_file=*"))[0]
