@@ -1,12 +1,14 @@
 """Stored models and preparations, and the backtest without hindsight."""
 
+import pickle
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fairvalue.ml.fit import fit_predict
-from fairvalue.ml.store import fit_models, predict
+from fairvalue.ml.fit import fit_local, fit_predict
+from fairvalue.ml.store import fit_models, fit_pieces, predict
 from fairvalue.operators.fitted import FittedPreparation, PanelPreparation
 from fairvalue.operators.prepare import UNIVERSE, Preparation, with_params
 from fairvalue.plans import modeling, stored_models
@@ -29,6 +31,19 @@ def test_stored_models_price_as_fitted_ones(spark, family, params):
     assert len(wanted) == 48 and close(tuple(rows_of(got, ["run", "row_id", "prediction"])), tuple(wanted))
 
 
+def test_large_forests_are_stored_in_small_pieces():
+    X = np.random.default_rng(1).normal(size=(400, 3))
+    y, params = X[:, 0] + X[:, 1] ** 2, {"n_estimators": 30}
+    whole = fit_local("random_forest", params, X, y)
+    nodes = sum(len(tree.f) for tree in whole.trees)
+    assert len(pickle.dumps(whole)) < 24 * nodes
+    pieces = list(fit_pieces("random_forest", params, X, y, 0, piece_nodes=nodes // 5))
+    assert len(pieces) >= 4 and sum(weight for _, weight in pieces) == 30
+    assert max(sum(len(tree.f) for tree in piece.trees) for piece, _ in pieces) < nodes // 4
+    mean = sum(piece.predict(X) * weight for piece, weight in pieces) / 30
+    assert np.allclose(mean, whole.predict(X), rtol=1e-12)
+
+
 def test_loaded_preparation_repeats_the_features(spark, small_dir):
     panel = store(with_params(Assembly.from_tables(spark, small_dir).panel, UNIVERSE))
     path = scratch_path(spark, "preparation")
