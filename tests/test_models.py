@@ -171,3 +171,13 @@ def test_rows_alike_get_one_price_in_a_run_of_many_shards(spark, family):
     priced = fit_predict(rows, ["run"], ["row_id"], family, shard_rows=100)
     alike = priced.groupBy(F.col("row_id") % 40).agg((F.max("prediction") - F.min("prediction")).alias("gap"), F.count("*").alias("n")).collect()
     assert len(alike) == 40 and all(r.n == 10 and r.gap < 1e-9 for r in alike)
+
+
+@pytest.mark.parametrize("loss", ["squared_error", "huber"])
+def test_histograms_in_blocks_grow_the_same_trees(monkeypatch, loss):
+    rng = np.random.default_rng(5)
+    X = rng.normal(size=(900, 7))
+    y = 3 * X[:, 0] + X[:, 1] ** 2
+    whole = TR.fit_gradient_boosting(X, y, loss=loss, n_estimators=5, subsample=0.7).predict(X)
+    monkeypatch.setattr(TR, "BLOCK", 1500)
+    assert (TR.fit_gradient_boosting(X, y, loss=loss, n_estimators=5, subsample=0.7).predict(X) == whole).all()
