@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fairvalue.ml import mlp as MLP
 from fairvalue.ml import trees as TR
 from fairvalue.ml.fit import fit_predict
 
@@ -181,3 +182,13 @@ def test_histograms_in_blocks_grow_the_same_trees(monkeypatch, loss):
     whole = TR.fit_gradient_boosting(X, y, loss=loss, n_estimators=5, subsample=0.7).predict(X)
     monkeypatch.setattr(TR, "BLOCK", 1500)
     assert (TR.fit_gradient_boosting(X, y, loss=loss, n_estimators=5, subsample=0.7).predict(X) == whole).all()
+
+
+def test_network_gradient_adds_up_over_blocks_of_rows(monkeypatch):
+    rng = np.random.default_rng(6)
+    X, y = rng.normal(size=(50, 4)), rng.normal(size=50)
+    params = MLP.init_weights(4)
+    loss, whole = MLP.gradients(params, X, y)
+    monkeypatch.setattr(MLP, "BLOCK_ROWS", 16)
+    in_blocks, parts = MLP.gradients(params, X, y)
+    assert np.isclose(loss, in_blocks) and all(np.allclose(a, b) for a, b in zip(whole, parts))
