@@ -192,3 +192,22 @@ def test_network_gradient_adds_up_over_blocks_of_rows(monkeypatch):
     monkeypatch.setattr(MLP, "BLOCK_ROWS", 16)
     in_blocks, parts = MLP.gradients(params, X, y)
     assert np.isclose(loss, in_blocks) and all(np.allclose(a, b) for a, b in zip(whole, parts))
+
+
+def test_network_of_single_precision_learns_and_large_prices_stay_finite():
+    rng = np.random.default_rng(6)
+    X = rng.uniform(size=(300, 4))
+    y = 20 + 30 * X[:, 0]
+    params = MLP.fit_mlp(X, y, epochs=800, lr=0.01)
+    assert all(p.dtype == np.float32 for p in params)
+    assert np.mean((MLP.predict(params, X) - y) ** 2) < 0.1 * np.var(y)
+    assert np.isfinite(MLP.predict(MLP.fit_mlp(X, y * 1e25, epochs=20, lr=0.01), X)).all()
+
+
+def test_running_means_of_unreached_units_end_at_zero():
+    X, y = np.ones((4, 3)), np.full(4, 5.0)
+    params = MLP.init_weights(3)
+    params[1][0] = -100.0  # the first unit is off for every row
+    ones = [np.ones_like(p) for p in params]
+    _, m, _, _ = MLP.adam_steps(params, ones, ones, 0, X, y, 8000, 0.0)
+    assert (m[0][:, 0] == 0).all()
