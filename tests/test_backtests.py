@@ -1,3 +1,6 @@
+from threading import Barrier
+
+from fairvalue.ml.fit import longest_first
 from fairvalue.operators import splits
 from fairvalue.plans import modeling
 
@@ -29,3 +32,9 @@ def test_both_periods_worked_by_hand(spark):
     assert latest == [(1, 3, 2, 20000.0, 4000.0, 0.2, 0.2)]
     # One report earlier: long 1000 shares of company 1 from 10 to 20; company 3 has no earlier pair.
     assert prior == [(1, 2, 1, 10000.0, 10000.0, 1.0, 1.0)]
+
+
+def test_families_are_fitted_side_by_side():
+    both = Barrier(2, timeout=10)
+    assert sorted(modeling.at_once(lambda family: both.wait(), ["neural_net", "elastic_net"])) == [0, 1]
+    assert longest_first(["elastic_net", "row_boosting", "neural_net"]) == ["neural_net", "row_boosting", "elastic_net"]
