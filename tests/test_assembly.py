@@ -167,3 +167,9 @@ def test_item_of_several_statements_has_the_value_of_the_first(spark):
     off_cycle = spark.createDataFrame([("A", day, True)], "ticker string, report_date date, kept boolean")
     report, = S.report_items(latest, off_cycle).collect()
     assert (report["items"], report["n_items"]) == ({"Cash": 3.0, "Net": 2.0}, 2)
+
+
+def test_panel_is_stored_for_all_cores(spark, small_dir):
+    """Its rows are small once compressed, but costly to prepare."""
+    panel = Assembly.from_tables(spark, small_dir).panel
+    assert len(panel.inputFiles()) == int(spark.conf.get("spark.sql.shuffle.partitions"))
